@@ -52,9 +52,18 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: The same white-space characters as a plain string, for ``trim`` with a character set.
+WS_CHARS = ("\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def trim_ws(c) -> Column:
-    """Strip Unicode white space (no-break space included) from both ends."""
-    return F.regexp_replace(col_of(c), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    """Strip Unicode white space (no-break space included) from both ends.
+
+    Uses ``trim`` with an explicit character set: linear and code-generated,
+    unlike an anchored regular expression over long texts.
+    """
+    return F.trim(col_of(c), F.lit(WS_CHARS))
 
 
 def collapse_ws(c) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numbers import parse_int_code
-from ..functions.power import array_peak, array_total, power_ratings, power_text_key
+from ..functions.power import array_peak, array_total, power_text_key, with_power_ratings
 from ..functions.text import normalize_name, trim_ws
 from ..operators.ids import dense_id
 from ..operators.joins import assert_unique, orphans
@@ -55,9 +55,8 @@ def dim_charging_points(sites: DataFrame, zones: DataFrame, aliases: dict | None
     joined = s.withColumnRenamed("cod_bar", "num_barrio").join(z, ["_kb", "_kd"], "left")
     if warn_unmatched:
         report_unmatched(joined)
-    power = power_ratings("caracteristicas_equipo", "no_equipos")
     address = F.concat(F.col("ubicacion"), F.lit(", "), F.col("distrito"), F.lit(", Madrid, Spain"))
-    out = (joined.withColumn("potencias_equipos_kw", power)
+    out = (with_power_ratings(joined, "caracteristicas_equipo", "no_equipos", "potencias_equipos_kw")
            .withColumn("potencia_total_kw", array_total("potencias_equipos_kw"))
            .withColumn("potencia_max_kw", array_peak("potencias_equipos_kw"))
            .withColumn("direccion_completa", address)
