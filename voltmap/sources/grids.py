@@ -96,7 +96,7 @@ def read_grid_text(spark: SparkSession, path: str, report_name: str | None = Non
     report name defaults to the file name without extension.  A byte-order mark
     at the start of a file is dropped; quoted newlines are not supported.
     """
-    files = spark.read.option("wholetext", True).text(path).withColumn("_file", F.input_file_name())
+    files = spark.read.text(path, wholetext=True).withColumn("_file", F.input_file_name())
     text = F.regexp_replace("value", "^\\x{FEFF}", "")
     lines = files.select("_file", F.posexplode(F.split(text, "\r?\n")).alias("_pos", "_line"))
     # A sheet row always has its separators, so an empty line is only the
