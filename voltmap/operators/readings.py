@@ -46,14 +46,16 @@ def in_month(day: int, year="ano", month="mes") -> Column:
 def current_readings(readings: DataFrame) -> DataFrame:
     """Rows holding the latest delivery of each reading key, exact repeats removed.
 
-    One shuffle: the window hash-partitions by the reading key, and the
-    following de-duplication over all columns reuses that partitioning.
+    Exact repeats are removed first: the distinct is a partial aggregation, so
+    even a group of copies holding a large share of all rows collapses inside
+    each task before any shuffle.  The latest-delivery window then runs over
+    distinct rows only, partitioned by the reading key.
     """
     latest = F.max("loaded_at").over(Window.partitionBy(*READING_KEY))
-    return (readings.withColumn("_latest", latest)
+    return (readings.dropDuplicates()
+            .withColumn("_latest", latest)
             .where(F.col("loaded_at") == F.col("_latest"))
-            .drop("_latest")
-            .dropDuplicates())
+            .drop("_latest"))
 
 
 def site_id(col: str = "punto_muestreo") -> Column:
