@@ -86,13 +86,17 @@ def delivery_lateness(air_daily: DataFrame, late_after_days: int = 30) -> DataFr
     second one counts delivery times per reading key; both are partial
     (map-side) aggregations, so a hot key never lands whole in one task.
     """
-    month_end = F.add_months(F.make_date("ano", "mes", F.lit(1)), 1).cast("timestamp")
+    # First instant of the following month as epoch seconds, independent of the session time zone.
+    next_year = F.col("ano") + F.when(F.col("mes") == 12, 1).otherwise(0)
+    next_month = F.col("mes") % 12 + 1
+    month_end = F.unix_seconds(F.make_timestamp(next_year, next_month, F.lit(1), F.lit(0), F.lit(0),
+                                                F.lit(0), F.lit("UTC")))
     distinct_rows = air_daily.groupBy(*air_daily.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    delay_sec = F.unix_seconds(F.col("loaded_at")) - F.unix_seconds(month_end)
+    delay_sec = F.unix_seconds(F.col("loaded_at")) - month_end
     by_row = distinct_rows.select(
         *READING_KEY, "loaded_at", "_copies",
         F.floor(delay_sec / F.lit(86400)).cast("long").alias("_delay_days"),
-        (F.col("loaded_at") > month_end + F.make_interval(days=F.lit(late_after_days))).alias("_late"))
+        (delay_sec > F.lit(late_after_days * 86400)).alias("_late"))
     per_month = by_row.groupBy("ano", "mes").agg(
         F.sum("_copies").cast("long").alias("n_rows"),
         F.sum(F.when(F.col("_late"), F.col("_copies")).otherwise(0)).cast("long").alias("n_late"),
