@@ -74,3 +74,27 @@ def test_top_k_null_last_and_ties(spark):
          (4, "e", "d", 1, 70.004, 0.1)], CARD)
     got = [(r.rank_no, r.fk_cod_bar, r.scoring) for r in decision.top_zones(card, 3).orderBy("rank_no").collect()]
     assert got == [(1, 4, Decimal("70.00")), (2, 1, Decimal("50.00")), (3, 3, Decimal("50.00"))]
+
+
+def test_payback_by_year_matches_single_year(spark):
+    card = spark.createDataFrame([(1, "a", "d", 1, 50.0, 0.3), (2, "b", "d", 1, 20.0, 0.5)], CARD)
+    fc = spark.createDataFrame([(1, 2027, 500.0), (1, 2028, 1000.0), (2, 2028, 40.0)], FORECAST)
+    both = decision.payback_by_year(card, fc, (2027, 2028))
+    single = decision.payback_model(card, fc, 2028)
+    got = both.where(F.col("anio") == 2028).drop("anio")
+    assert got.exceptAll(single).count() == 0 and single.exceptAll(got).count() == 0
+    assert both.where(F.col("anio") == 2027).count() == 1
+
+
+def test_weight_sensitivity_ranks(spark):
+    rows = [(i, 10 + i, 202501, 10 * i, i, 0.1 * i, 1000.0 * (5 - i), 50.0, 90.0 + i, i % 3, None)
+            for i in range(1, 5)]
+    fact = _fact(spark, rows).withColumn("anio", F.lit(2025))
+    out = decision.weight_sensitivity(fact, k=2)
+    scenarios = {r.scenario for r in out.select("scenario").distinct().collect()}
+    assert len(scenarios) == 12 and "demand_x0" in scenarios
+    for sc in scenarios:
+        ranks = sorted(r.rank_no for r in out.where(F.col("scenario") == sc).collect())
+        assert ranks == [1, 2, 3, 4]
+    base = sorted(r.base_rank_no for r in out.where(F.col("scenario") == "income_x2").collect())
+    assert base == [1, 2, 3, 4]

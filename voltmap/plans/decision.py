@@ -39,20 +39,36 @@ def _scaled(x: Column, lo: Column, hi: Column, cost: bool) -> Column:
     return (F.lit(1.0) - s) if cost else s
 
 
-def _score(fact: DataFrame, benefit: dict, cost: dict, weights: dict | None, period: str,
-           alias: str) -> DataFrame:
-    crit = {**{k: (v, False) for k, v in benefit.items()}, **{k: (v, True) for k, v in cost.items()}}
-    weights = {k: float((weights or {}).get(k, 1.0)) for k in crit}
+def _criteria(benefit: dict, cost: dict) -> dict:
+    return {**{k: (v, False) for k, v in benefit.items()}, **{k: (v, True) for k, v in cost.items()}}
+
+
+def scaled_criteria(fact: DataFrame, crit: dict, period: str = "fk_id_tiempo") -> DataFrame:
+    """``id_fact``, ``period`` and one min-max scaled column ``_s_<name>`` per criterion."""
     values = fact.select("id_fact", period, *[v().cast("double").alias(f"_x_{k}") for k, (v, _) in crit.items()])
     bounds = values.groupBy(period).agg(*[f(f"_x_{k}").alias(f"_{n}_{k}") for k in crit
                                           for f, n in ((F.min, "lo"), (F.max, "hi"))])
     j = values.join(bounds, period)
+    return j.select("id_fact", period, *[
+        _scaled(F.col(f"_x_{k}"), F.col(f"_lo_{k}"), F.col(f"_hi_{k}"), is_cost).alias(f"_s_{k}")
+        for k, (_, is_cost) in crit.items()])
+
+
+def weighted_score(crit: dict, weights: dict | None) -> Column:
+    """100 × weighted mean of the non-NULL scaled criteria; NULL when all are NULL."""
+    weights = {k: float((weights or {}).get(k, 1.0)) for k in crit}
     num, den = F.lit(0.0), F.lit(0.0)
-    for k, (_, is_cost) in crit.items():
-        s = _scaled(F.col(f"_x_{k}"), F.col(f"_lo_{k}"), F.col(f"_hi_{k}"), is_cost)
+    for k in crit:
+        s = F.col(f"_s_{k}")
         num = num + F.coalesce(s * weights[k], F.lit(0.0))
         den = den + F.when(s.isNotNull(), F.lit(weights[k])).otherwise(F.lit(0.0))
-    return j.select("id_fact", (F.lit(100.0) * F.try_divide(num, F.when(den > 0, den))).alias(alias))
+    return F.lit(100.0) * F.try_divide(num, F.when(den > 0, den))
+
+
+def _score(fact: DataFrame, benefit: dict, cost: dict, weights: dict | None, period: str,
+           alias: str) -> DataFrame:
+    crit = _criteria(benefit, cost)
+    return scaled_criteria(fact, crit, period).select("id_fact", weighted_score(crit, weights).alias(alias))
 
 
 def priority_score(fact: DataFrame, weights: dict | None = None, period: str = "fk_id_tiempo") -> DataFrame:
@@ -152,3 +168,45 @@ def payback_model(scorecard: DataFrame, forecast: DataFrame, year: int = 2028,
         puntos.alias("puntos"), _round_dec(sessions, 1, 6).alias("recargas_dia"),
         invest.cast("decimal(14,0)").alias("inversion_total"),
         _round_dec(margin, 0, 16).alias("margen_anual"), _round_dec(be, 2, 10).alias("break_even_anios"))
+
+
+def weight_sensitivity(fact: DataFrame, year: int = 2025, factors=(0.0, 2.0), k: int = 10,
+                       period: str = "fk_id_tiempo") -> DataFrame:
+    """How each zone's yearly rank moves when one criterion's weight is scaled.
+
+    The scaled criteria are computed once; every scenario (one criterion's
+    weight times a factor, the others 1) is a further column of the same
+    projection, averaged per zone over the year.  Ranks are taken within each
+    scenario over the zones (one row per zone of the geography).
+    """
+    crit = _criteria(BENEFIT_CRITERIA, COST_CRITERIA)
+    scenarios = [("base", None, 1.0, {})] + [
+        (f"{c}_x{f:g}", c, float(f), {c: float(f)}) for c in crit for f in factors]
+    scaled = scaled_criteria(fact.where(F.col("anio") == year), crit, period)
+    scored = scaled.select("id_fact", *[weighted_score(crit, w).alias(f"_sc_{i}")
+                                        for i, (_, _, _, w) in enumerate(scenarios)])
+    zones = fact.select("id_fact", "fk_cod_bar").join(scored, "id_fact")
+    means = zones.groupBy("fk_cod_bar").agg(*[F.avg(f"_sc_{i}").alias(f"_sc_{i}")
+                                              for i in range(len(scenarios))])
+    rows = F.array(*[F.struct(F.lit(name).alias("scenario"), F.lit(c).cast("string").alias("criterion"),
+                              F.lit(f).alias("weight_factor"), F.col(f"_sc_{i}").alias("scoring"))
+                     for i, (name, c, f, _) in enumerate(scenarios)])
+    long = means.select("fk_cod_bar", F.inline(rows))
+    order = Window.partitionBy("scenario").orderBy(F.col("scoring").desc_nulls_last(), F.col("fk_cod_bar"))
+    ranked = long.withColumn("rank_no", F.row_number().over(order).cast("int"))
+    base = ranked.where(F.col("scenario") == "base").select("fk_cod_bar", F.col("rank_no").alias("base_rank_no"))
+    out = ranked.where(F.col("scenario") != "base").join(base, "fk_cod_bar")
+    return out.select("scenario", "criterion", "weight_factor", "fk_cod_bar", "scoring", "rank_no",
+                      "base_rank_no", (F.col("base_rank_no") - F.col("rank_no")).alias("rank_gain"),
+                      (F.col("rank_no") <= k).alias("in_top"), (F.col("base_rank_no") <= k).alias("was_top"))
+
+
+def payback_by_year(scorecard: DataFrame, forecast: DataFrame, years=(2026, 2027, 2028),
+                    params: dict | None = None) -> DataFrame:
+    """The payback model for every forecast year, side by side (``anio`` added)."""
+    parts = [payback_model(scorecard, forecast, y, params).withColumn("anio", F.lit(int(y)))
+             for y in years]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("anio", *[c for c in parts[0].columns if c != "anio"])

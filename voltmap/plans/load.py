@@ -194,6 +194,17 @@ def payback_model(spark: SparkSession, folder: str) -> DataFrame:
     return LoadRun(spark, folder).payback()
 
 
+def score_weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank shifts of every zone when one score criterion's weight is zeroed or doubled."""
+    return decision.weight_sensitivity(LoadRun(spark, folder).fact())
+
+
+def payback_by_forecast_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Payback per zone for each forecast year."""
+    run = LoadRun(spark, folder)
+    return decision.payback_by_year(run.scorecard(), run.forecast(), run.forecast_years)
+
+
 def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Non-NULL counts per indicator over the wide fact."""
     return audits.indicator_coverage(LoadRun(spark, folder).fact())
