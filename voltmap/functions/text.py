@@ -149,6 +149,14 @@ def conform_column_name(name: str) -> str:
 
 
 def contains_ci(c, *needles: str) -> Column:
-    """True when ``c`` contains any of ``needles``, case ignored; NULL is false."""
-    pattern = "(?iu)(" + "|".join(needles) + ")"
-    return F.coalesce(col_of(c).rlike(pattern), F.lit(False))
+    """True when ``c`` contains any of ``needles``, case ignored; NULL is false.
+
+    Compares upper-cased text with upper-cased needles (a plain substring
+    search, no regular expression).
+    """
+    up = F.upper(col_of(c))
+    hit = None
+    for n in needles:
+        cond = up.contains(n.upper())
+        hit = cond if hit is None else (hit | cond)
+    return F.coalesce(hit, F.lit(False))

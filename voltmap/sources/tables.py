@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: The raw inputs the jobs read.
 RAW_TABLES = (
@@ -18,9 +19,30 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+#: Tables that grow with the data; their scans are spread over the cores when the
+#: files offer fewer splits than the session has task slots.
+GROWING_TABLES = frozenset({"vehicle_registry", "charging_sites", "air_stations", "air_daily"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer splits.
+
+    Large inputs arrive as many files and row groups, so this adds nothing
+    there; a small input stored as one row group would otherwise run all of
+    its per-row parsing in a single task.  Rows are hashed on their position
+    in the scan, which spreads them evenly (copies of one row included) and
+    needs no sort, unlike a round-robin repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, F.monotonically_increasing_id())
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in GROWING_TABLES else df
 
 
 class Tables:
