@@ -69,3 +69,8 @@ def test_fact_ids_dense(spark, sf001):
     stats = fact.agg(F.min("id_fact_recarga"), F.max("id_fact_recarga"),
                      F.count_distinct("id_fact_recarga"), F.count(F.lit(1))).first()
     assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
+
+
+@pytest.mark.parametrize("name", ["check_site_mapping", "chargers_per_km2"])
+def test_zone_matching_matches_sql(spark, sf001, name):
+    assert_same(getattr(charging, name)(spark, sf001), duck(sf001, reference_sql(name)))

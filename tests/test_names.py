@@ -86,3 +86,11 @@ def test_dim_geography_shares_sum_to_one(spark, sf001):
     assert total == pytest.approx(1.0)
     row = dim.where(F.col("cod_bar") == 11).first()
     assert row.id_geografia == "BARRIO_011" and row.key_distrito_barrio == "01_011"
+
+
+@pytest.mark.parametrize("name", ["build_dim_geography", "zone_name_match_report"])
+def test_geography_matches_sql(spark, sf001, name):
+    from oracle import assert_same, duck
+    from voltmap.plans import reference_sql
+
+    assert_same(getattr(geography, name)(spark, sf001), duck(sf001, reference_sql(name)))

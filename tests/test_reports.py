@@ -73,3 +73,7 @@ def test_zone_demographics_weights(spark):
     r = reports.zone_demographics(tracts, zones).first()
     assert r.media == pytest.approx(40.0 / 5.0)
     assert r.indice_de_juventud == 0.0 and r.clave_barrio_dem == "1_11"
+
+
+def test_housing_matches_sql(spark, sf001):
+    assert_same(reports.build_housing_tenure(spark, sf001), duck(sf001, reference_sql("build_housing_tenure")))
