@@ -77,3 +77,7 @@ def test_zone_demographics_weights(spark):
 
 def test_housing_matches_sql(spark, sf001):
     assert_same(reports.build_housing_tenure(spark, sf001), duck(sf001, reference_sql("build_housing_tenure")))
+
+
+def test_crosswalk_matches_sql(spark, sf001):
+    assert_same(reports.build_tract_crosswalk(spark, sf001), duck(sf001, reference_sql("build_tract_crosswalk")))
