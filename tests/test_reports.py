@@ -81,3 +81,8 @@ def test_housing_matches_sql(spark, sf001):
 
 def test_crosswalk_matches_sql(spark, sf001):
     assert_same(reports.build_tract_crosswalk(spark, sf001), duck(sf001, reference_sql("build_tract_crosswalk")))
+
+
+@pytest.mark.parametrize("name", ["build_tract_indicators", "build_zone_demographics"])
+def test_tracts_match_sql(spark, sf001, name):
+    assert_same(getattr(reports, name)(spark, sf001), duck(sf001, reference_sql(name)))
