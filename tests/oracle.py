@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import duckdb
 import numpy as np
@@ -25,6 +26,8 @@ def _normal(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(df)))
     for c in columns:
         s = df[c].reset_index(drop=True)
+        if s.dtype == object and s.map(lambda v: isinstance(v, Decimal)).any():
+            s = s.map(lambda v: None if v is None else float(v)).astype(float)
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
