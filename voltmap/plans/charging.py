@@ -54,7 +54,7 @@ def dim_charging_points(sites: DataFrame, zones: DataFrame, aliases: dict | None
     assert_unique(z, ["_kb", "_kd"], "zone list keys")
     joined = s.withColumnRenamed("cod_bar", "num_barrio").join(z, ["_kb", "_kd"], "left")
     if warn_unmatched:
-        report_unmatched(joined)
+        report_unmatched(unmatched_pairs(joined))
     address = F.concat(F.col("ubicacion"), F.lit(", "), F.col("distrito"), F.lit(", Madrid, Spain"))
     out = (with_power_ratings(joined, "caracteristicas_equipo", "no_equipos", "potencias_equipos_kw")
            .withColumn("potencia_total_kw", array_total("potencias_equipos_kw"))
@@ -67,12 +67,19 @@ def dim_charging_points(sites: DataFrame, zones: DataFrame, aliases: dict | None
     return out.select(*DIM_COLUMNS)
 
 
-def report_unmatched(joined: DataFrame, sample: int = 20) -> None:
-    """Log distinct unmatched (barrio, distrito) pairs as a warning; never fails."""
-    missing = joined.where(F.col("cod_bar").isNull()).select("barrio", "distrito").distinct()
-    rows = missing.limit(sample).collect()
+def unmatched_pairs(joined: DataFrame) -> DataFrame:
+    """Distinct (barrio, distrito) spellings of sites that found no zone, with their site count."""
+    return (joined.where(F.col("cod_bar").isNull()).groupBy("barrio", "distrito")
+            .agg(F.count(F.lit(1)).alias("n_sites")))
+
+
+def report_unmatched(pairs: DataFrame, sample: int = 20) -> None:
+    """Log the unmatched spellings as a warning (count and a bounded sample); never fails."""
+    rows = pairs.orderBy(F.col("n_sites").desc(), "barrio", "distrito").limit(sample).collect()
     if rows:
-        log.warning("charging sites without a zone, e.g. %s", [(r.barrio, r.distrito) for r in rows])
+        total = pairs.count()
+        log.warning("%d (barrio, distrito) spellings of charging sites match no zone, e.g. %s",
+                    total, [(r.barrio, r.distrito, r.n_sites) for r in rows])
 
 
 def power_by_operator(dim: DataFrame) -> DataFrame:
@@ -172,8 +179,11 @@ def build_dim_charging_points(spark: SparkSession, folder: str, aliases: dict |
                               warehouse: str | None = None) -> DataFrame:
     """Charging-site dimension, written as ``dim_puntos_recarga`` (power list kept as a list)."""
     t = Tables(spark, folder)
-    dim = dim_charging_points(t.charging_sites, t.zones, aliases, warn_unmatched=True)
-    return write_table(dim, "dim_puntos_recarga", warehouse)
+    dim = write_table(dim_charging_points(t.charging_sites, t.zones, aliases), "dim_puntos_recarga", warehouse)
+    # Every unmatched spelling is kept in its own table; the log carries a sample.
+    pairs = write_table(unmatched_pairs(dim), "dim_puntos_recarga_unmatched", warehouse)
+    report_unmatched(pairs)
+    return dim
 
 
 def charger_power_by_operator(spark: SparkSession, folder: str) -> DataFrame:

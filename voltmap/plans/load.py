@@ -56,8 +56,12 @@ class LoadRun:
         return self._table("dim_tiempo", lambda: geography.month_calendar(self.spark))
 
     def chargers(self) -> DataFrame:
-        return self._table("dim_puntos_recarga", lambda: charging.dim_charging_points(
-            self.raw.charging_sites, self.raw.zones, warn_unmatched=True))
+        if "dim_puntos_recarga" not in self._built:
+            dim = self._table("dim_puntos_recarga", lambda: charging.dim_charging_points(
+                self.raw.charging_sites, self.raw.zones))
+            pairs = self._table("dim_puntos_recarga_unmatched", lambda: charging.unmatched_pairs(dim))
+            charging.report_unmatched(pairs)
+        return self._built["dim_puntos_recarga"]
 
     def vehicles(self) -> DataFrame:
         return self._table("dim_vehiculos", lambda: vehicles.dim_vehicles(

@@ -33,8 +33,13 @@ def spread(df: DataFrame) -> DataFrame:
     in the scan, which spreads them evenly (copies of one row included) and
     needs no sort, unlike a round-robin repartition.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits < slots:
         return df.repartition(slots, F.monotonically_increasing_id())
     return df
 
