@@ -72,13 +72,19 @@ def _score(fact: DataFrame, benefit: dict, cost: dict, weights: dict | None, per
 
 
 def priority_score(fact: DataFrame, weights: dict | None = None, period: str = "fk_id_tiempo") -> DataFrame:
-    """Score 0-100 per fact row, without and with NO2 as a further criterion."""
-    base = _score(fact, BENEFIT_CRITERIA, COST_CRITERIA, weights, period, "scoring_final_prioridad")
-    no2 = _score(fact, {**BENEFIT_CRITERIA, **NO2_CRITERION}, COST_CRITERIA, weights, period,
-                 "scoring_con_no2")
-    keys = fact.select("id_fact", "fk_cod_bar", period)
-    return keys.join(base, "id_fact").join(no2, "id_fact").select(
-        "id_fact", "fk_cod_bar", period, "scoring_final_prioridad", "scoring_con_no2")
+    """Score 0-100 per fact row, without and with NO2 as a further criterion.
+
+    All criteria are scaled in one pass (one grouped min/max per period, joined
+    back); both scores are columns of the same projection.
+    """
+    with_no2 = _criteria({**BENEFIT_CRITERIA, **NO2_CRITERION}, COST_CRITERIA)
+    without = _criteria(BENEFIT_CRITERIA, COST_CRITERIA)
+    scaled = scaled_criteria(fact, with_no2, period)
+    keys = fact.select("id_fact", "fk_cod_bar")
+    return keys.join(scaled, "id_fact").select(
+        "id_fact", "fk_cod_bar", period,
+        weighted_score(without, weights).alias("scoring_final_prioridad"),
+        weighted_score(with_no2, weights).alias("scoring_con_no2"))
 
 
 def fact_scores(fact: DataFrame, scores: DataFrame) -> DataFrame:

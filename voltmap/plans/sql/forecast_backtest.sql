@@ -22,11 +22,11 @@ WITH kept AS (
 known AS (SELECT * FROM hist WHERE fk_cod_bar IN (SELECT cod_bar FROM zone_areas)),
 y AS (SELECT fk_cod_bar, anio, sum(eco_cero) AS y FROM known GROUP BY 1, 2),
 fit AS (
-  SELECT fk_cod_bar, regr_intercept(y, anio) AS a, regr_slope(y, anio) AS b, arg_max(y, anio) AS y_last
+  SELECT fk_cod_bar, CAST(count(*) AS HUGEINT) AS n, CAST(sum(anio) AS HUGEINT) AS sx, CAST(sum(y) AS HUGEINT) AS sy, CAST(sum(CAST(anio AS HUGEINT) * CAST(y AS HUGEINT)) AS HUGEINT) AS sxy, CAST(sum(CAST(anio AS HUGEINT) * anio) AS HUGEINT) AS sxx, arg_max(y, anio) AS y_last
   FROM y WHERE anio < 2025 GROUP BY 1
 ),
 p AS (
-  SELECT f.fk_cod_bar, greatest(0.0, CASE WHEN b IS NULL THEN y_last ELSE a + b * 2025 END) AS predicted,
+  SELECT f.fk_cod_bar, greatest(0.0, CASE WHEN n * sxx - sx * sx = 0 THEN CAST(y_last AS DOUBLE) ELSE CAST(sy * (n * sxx - sx * sx) + (n * sxy - sx * sy) * (n * 2025 - sx) AS DOUBLE) / CAST(n * (n * sxx - sx * sx) AS DOUBLE) END) AS predicted,
          y.y AS actual
   FROM fit f JOIN y ON y.fk_cod_bar = f.fk_cod_bar AND y.anio = 2025
 )

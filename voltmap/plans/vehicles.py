@@ -278,19 +278,28 @@ def yearly_eco_cero(fact_history: DataFrame) -> DataFrame:
 
 
 def line_fit(series: DataFrame) -> DataFrame:
-    """Per-zone least-squares line of ``y`` on ``anio``: ``a``, ``b`` and the last ``y``.
+    """Per-zone least-squares sums of ``y`` on ``anio``, kept as exact integers.
 
-    With a single year the slope is NULL and the fit is that year's value.
+    The fit is carried as n, Σx, Σy, Σxy, Σx² (decimal, exact) so that a
+    prediction is one exact rational number divided once at the end: the
+    result does not depend on how rows were partitioned or summed.
     """
+    x = F.col("anio").cast("decimal(38,0)")
+    y = F.col("y").cast("decimal(38,0)")
     return series.groupBy("fk_cod_bar").agg(
-        F.regr_intercept("y", "anio").alias("a"), F.regr_slope("y", "anio").alias("b"),
-        F.max_by("y", "anio").alias("y_last"), F.count(F.lit(1)).alias("n_years"))
+        F.count(F.lit(1)).cast("decimal(38,0)").alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"), F.max_by("y", "anio").alias("y_last"))
 
 
 def predict(fit: DataFrame, year: Column) -> Column:
-    line = F.col("a") + F.col("b") * year
-    return F.greatest(F.lit(0.0), F.when(F.col("b").isNull(), F.col("y_last").cast("double"))
-                      .otherwise(line))
+    """max(0, a + b × year) of the least-squares line; one year gives that year's value."""
+    n, sx, sy, sxy, sxx = (F.col(c) for c in ("n", "sx", "sy", "sxy", "sxx"))
+    t = year.cast("decimal(38,0)")
+    den_x = n * sxx - sx * sx
+    num = sy * den_x + (n * sxy - sx * sy) * (n * t - sx)
+    line = F.try_divide(num.cast("double"), (n * den_x).cast("double"))
+    value = F.when(den_x == 0, F.col("y_last").cast("double")).otherwise(line)
+    return F.greatest(F.lit(0.0), value)
 
 
 def forecast(fact_history: DataFrame, years=(2026, 2027, 2028)) -> DataFrame:
