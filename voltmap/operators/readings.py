@@ -66,16 +66,22 @@ def site_id(col: str = "punto_muestreo") -> Column:
 def valid_day_totals(readings: DataFrame, calendar_days: bool = False) -> DataFrame:
     """Add ``n_valid`` and ``sum_valid`` (count and sum of valid day values) to each row.
 
-    With ``calendar_days`` only days that exist in the row's month count.
+    With ``calendar_days`` only days that exist in the row's month count.  The
+    31 validity flags are one projection and the two sums the next, which
+    keeps every generated method small enough for whole-stage code generation.
     """
+    month_len = F.dayofmonth(F.last_day(F.make_date("ano", "mes", F.lit(1))))
+
     def valid(day: int) -> Column:
         flag = is_valid_day(day)
-        return (flag & in_month(day)) if calendar_days else flag
-
-    n_valid = reduce(lambda a, b: a + b, [valid(d).cast("int") for d in DAYS])
-    sum_valid = reduce(lambda a, b: a + b,
-                       [F.when(valid(d), F.col(value_col(d))).otherwise(F.lit(0.0)) for d in DAYS])
-    return readings.withColumn("n_valid", n_valid).withColumn("sum_valid", sum_valid)
+        return (flag & (F.lit(day) <= month_len)) if calendar_days else flag
+
+    flagged = readings.select("*", *[valid(d).alias(f"_ok{d:02d}") for d in DAYS])
+    n_valid = reduce(lambda a, b: a + b, [F.col(f"_ok{d:02d}").cast("int") for d in DAYS])
+    sum_valid = reduce(lambda a, b: a + b, [F.when(F.col(f"_ok{d:02d}"), F.col(value_col(d))).otherwise(F.lit(0.0))
+                                            for d in DAYS])
+    return (flagged.withColumn("n_valid", n_valid).withColumn("sum_valid", sum_valid)
+            .drop(*[f"_ok{d:02d}" for d in DAYS]))
 
 
 def unpivot_days(readings: DataFrame, keep: list[str], calendar_only: bool = True) -> DataFrame:
