@@ -11,7 +11,8 @@ from oracle import assert_same, duck
 from voltmap.plans import air, reference_sql
 
 SQL_JOBS = ["unpivot_daily_readings", "no2_station_month", "pollutant_monthly_city",
-            "station_reading_coverage", "late_delivery_report", "orphan_station_readings"]
+            "station_reading_coverage", "late_delivery_report", "orphan_station_readings",
+            "station_outlier_days"]
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)

@@ -221,6 +221,23 @@ def no2_percentiles(air_daily: DataFrame, stations: DataFrame, accuracy: int = 1
         F.percentile_approx("valor", 0.95, accuracy).alias("p95"))
 
 
+def outlier_days(air_daily: DataFrame, magnitud: int = NO2, factor: float = 3.0) -> DataFrame:
+    """Valid station-days whose value exceeds ``factor`` × the median of their station month.
+
+    A station month holds at most 31 days per sampling point, so the exact
+    median is a bounded per-group aggregate; it is joined back to the days.
+    """
+    cur = current_readings(air_daily.where(F.col("magnitud") == magnitud))
+    days = unpivot_days(cur.withColumn("id_estacion_site", site_id()), ["id_estacion_site", "estacion"])
+    valid = days.where(F.col("valido")).select("id_estacion_site", "estacion", "ano", "mes", "dia", "valor")
+    keys = ["id_estacion_site", "estacion", "ano", "mes"]
+    medians = valid.groupBy(*keys).agg(F.median("valor").alias("median_mes"), F.count(F.lit(1)).alias("n_dias"))
+    j = valid.join(medians, keys)
+    return j.where(F.col("valor") > F.lit(factor) * F.col("median_mes")).select(
+        "id_estacion_site", "estacion", F.make_date("ano", "mes", "dia").alias("fecha"), "valor", "median_mes",
+        "n_dias", F.try_divide(F.col("valor"), F.col("median_mes")).alias("ratio"))
+
+
 def fact_air_quality(silver: DataFrame) -> DataFrame:
     """Typed zone-month NO2 fact with a dense id ordered by zone, month and names."""
     fact = silver.select(
@@ -289,6 +306,11 @@ def approx_no2_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return no2_percentiles(t.air_daily, stations)
 
 
+def station_outlier_days(spark: SparkSession, folder: str) -> DataFrame:
+    """NO2 station-days far above their station's monthly median, for review."""
+    return outlier_days(Tables(spark, folder).air_daily)
+
+
 def build_fact_air_quality(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Zone-month NO2 fact with a dense id, written as ``fact_calidad_aire``."""
     silver = build_air_quality_monthly(spark, folder, warehouse=warehouse)
