@@ -94,3 +94,21 @@ def test_geography_matches_sql(spark, sf001, name):
     from voltmap.plans import reference_sql
 
     assert_same(getattr(geography, name)(spark, sf001), duck(sf001, reference_sql(name)))
+
+
+def test_snapshot_headers_conform():
+    from voltmap.operators.columns import snapshot_header
+
+    assert snapshot_header("EJERICIO") == "ejercicio"
+    assert snapshot_header("﻿AÑO_MATRICULACION ") == "anio_matriculacion"
+    assert snapshot_header("Clasificación_Ambiental") == "clasificacion_ambiental"
+
+
+def test_ensure_columns_adds_only_missing(spark):
+    from voltmap.operators.columns import ensure_columns
+
+    df = spark.createDataFrame([("a",)], "lat string")
+    out = ensure_columns(df, {"lat": (None, "string"), "lon": (None, "string"), "n": (0, "int")})
+    assert out.columns == ["lat", "lon", "n"]
+    r = out.first()
+    assert (r.lat, r.lon, r.n) == ("a", None, 0)

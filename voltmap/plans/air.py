@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_decimal_comma, parse_int_code, period_key
 from ..functions.text import trim_ws
+from ..operators.columns import ensure_columns
 from ..operators.ids import dense_id
 from ..operators.quality import enforce_empty, require_columns
 from ..operators.readings import (READING_KEY, current_readings, site_id, unpivot_days,
@@ -23,6 +24,7 @@ from .common import run_date_col, today
 
 NO2 = 8
 STATION_REQUIRED = ["situacion", "estacion", "cod_dis", "cod_bar", "nombre_barrio", "nombre_distrito"]
+OPTIONAL_STATION_COLUMNS = ["nombre_estacion", "lat", "lon", "fecha_extraccion"]
 
 
 # ---------------------------------------------------------------- readings
@@ -146,19 +148,18 @@ def active_stations(air_stations: DataFrame, air_daily: DataFrame,
              .where(F.col("_site").isNotNull()).distinct()
              .groupBy("estacion").agg(F.count(F.lit(1)).alias("_n_sites"),
                                       F.min("_site").alias("id_estacion_site")))
-    optional = {c: F.col(c) if c in air_stations.columns else F.lit(None).cast("string")
-                for c in ("nombre_estacion", "lat", "lon", "fecha_extraccion")}
-    stations = air_stations.where(is_active()).select(
+    catalogue = ensure_columns(air_stations, {c: (None, "string") for c in OPTIONAL_STATION_COLUMNS})
+    stations = catalogue.where(is_active()).select(
         "estacion",
         trim_ws("situacion").alias("situacion"),
-        F.coalesce(optional["nombre_estacion"], F.lit("")).alias("nombre_estacion"),
-        parse_decimal_comma(optional["lat"]).alias("lat"),
-        parse_decimal_comma(optional["lon"]).alias("lon"),
+        F.coalesce("nombre_estacion", F.lit("")).alias("nombre_estacion"),
+        parse_decimal_comma("lat").alias("lat"),
+        parse_decimal_comma("lon").alias("lon"),
         parse_int_code("cod_dis").alias("cod_dis"),
         parse_int_code("cod_bar").alias("cod_bar"),
         trim_ws("nombre_barrio").alias("nombre_barrio"),
         trim_ws("nombre_distrito").alias("nombre_distrito"),
-        F.coalesce(optional["fecha_extraccion"], F.lit(run_date or today())).alias("fecha_extraccion"))
+        F.coalesce("fecha_extraccion", F.lit(run_date or today())).alias("fecha_extraccion"))
     tied = stations.join(sites, "estacion", "left")
     return tied.select("id_estacion_site", "estacion", "situacion", "nombre_estacion", "lat", "lon",
                        "cod_dis", "cod_bar", "nombre_barrio", "nombre_distrito", "fecha_extraccion",

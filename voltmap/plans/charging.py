@@ -6,11 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.numbers import parse_int_code
 from ..functions.power import array_peak, array_total, power_text_key, with_power_ratings
-from ..functions.text import normalize_name, trim_ws
+from ..functions.text import normalize_name
+from ..operators.columns import trim_strings
 from ..operators.ids import dense_id
 from ..operators.joins import assert_unique, orphans
 from ..sources.sinks import write_table
@@ -30,12 +30,6 @@ def site_name_key(c):
     return normalize_name(c, "upper_compat")
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Strip Unicode white space from every string cell."""
-    return df.select(*[trim_ws(f.name).alias(f.name) if isinstance(f.dataType, T.StringType)
-                       else F.col(f.name) for f in df.schema.fields])
-
-
 def dim_charging_points(sites: DataFrame, zones: DataFrame, aliases: dict | None = None,
                         warn_unmatched: bool = False) -> DataFrame:
     """One row per listing: zone resolved by normalised names, per-unit power parsed.

@@ -148,14 +148,6 @@ def dim_vehicles(registry: DataFrame, year: int = 2025) -> DataFrame:
         F.lit(LEVEL_ZONE).alias("nivel_geografico"), F.lit(SOURCE_VEHICLES).alias("fuente"))
 
 
-def stack_snapshots(*snapshots: DataFrame) -> DataFrame:
-    """Stack yearly snapshots by column name; absent columns are NULL, repeats kept."""
-    out = snapshots[0]
-    for nxt in snapshots[1:]:
-        out = out.unionByName(nxt, allowMissingColumns=True)
-    return out
-
-
 def dim_vehicle_history(registry: DataFrame) -> DataFrame:
     """Every snapshot year per zone: totals, four flagged counts and three shares."""
     agg = kept_rows(registry).groupBy(*ZONE_KEYS).agg(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.columns import conform_headers, stack_snapshots
 from .grids import read_grid_text
 
 
@@ -64,18 +65,40 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ";", schema: T.StructTyp
     return df.toDF(*[clean_header(c) for c in df.columns])
 
 
+#: Registry columns and the types they take once stacked.
+REGISTRY_TYPES = {"ejercicio": "int", "contador": "bigint"}
+
+
+def read_registry_snapshots(spark: SparkSession, paths: list[str], sep: str = ";") -> DataFrame:
+    """Yearly registry CSV exports stacked by column name.
+
+    Headers drift between years (case, accents, a misspelt year column), so
+    each file's header is conformed before stacking; repeated rows are kept.
+    Codes and names stay text; the year and the count are typed.
+    """
+    frames = [conform_headers(scan_csv(spark, p, sep)) for p in paths]
+    stacked = stack_snapshots(*frames)
+    return stacked.select(*[F.col(c).try_cast(REGISTRY_TYPES[c]).alias(c) if c in REGISTRY_TYPES else F.col(c)
+                            for c in stacked.columns])
+
+
 def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Bronze tables of an export folder.
 
-    Expects ``<name>/`` CSV folders for the CSV exports and
-    ``reports/<report name>/`` text grids; returns one DataFrame per table, with
-    the report grids stacked as ``report_rows``.
+    Expects ``<name>/`` CSV folders for the CSV exports, one folder per registry
+    snapshot under ``vehicle_registry/`` and ``reports/<report name>/`` text
+    grids; returns one DataFrame per table, with the snapshots stacked as
+    ``vehicle_registry`` and the report grids as ``report_rows``.
     """
     out = {}
     for name, schema in BRONZE_SCHEMAS.items():
         path = os.path.join(folder, name)
         if os.path.exists(path):
             out[name] = scan_csv(spark, path, SEPARATORS[name], schema)
+    registry_dir = os.path.join(folder, "vehicle_registry")
+    if os.path.isdir(registry_dir):
+        years = sorted(os.listdir(registry_dir))
+        out["vehicle_registry"] = read_registry_snapshots(spark, [os.path.join(registry_dir, y) for y in years])
     reports_dir = os.path.join(folder, "reports")
     if os.path.isdir(reports_dir):
         grids = [read_grid_text(spark, os.path.join(reports_dir, r), report_name=r)
