@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
-from voltmap.plans import air, reference_sql
+from voltmap.plans import air, statement_sql
 
 SQL_JOBS = ["unpivot_daily_readings", "no2_station_month", "pollutant_monthly_city",
             "station_reading_coverage", "late_delivery_report", "orphan_station_readings",
@@ -17,12 +17,12 @@ SQL_JOBS = ["unpivot_daily_readings", "no2_station_month", "pollutant_monthly_ci
 
 @pytest.mark.parametrize("name", SQL_JOBS)
 def test_matches_sql(spark, sf001, name):
-    assert_same(getattr(air, name)(spark, sf001), duck(sf001, reference_sql(name)))
+    assert_same(getattr(air, name)(spark, sf001), duck(sf001, statement_sql(name)))
 
 
 @pytest.mark.parametrize("name", ["no2_station_month", "late_delivery_report", "orphan_station_readings"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
-    assert_same(getattr(air, name)(spark, odd), duck(odd, reference_sql(name)))
+    assert_same(getattr(air, name)(spark, odd), duck(odd, statement_sql(name)))
 
 
 def _reading_rows(spark, rows):

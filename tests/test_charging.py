@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from voltmap.functions.power import array_peak, array_total, power_ratings
-from voltmap.plans import charging, reference_sql
+from voltmap.plans import charging, statement_sql
 
 SQL_JOBS = ["charger_power_by_operator", "unparsed_power_texts", "relisted_charging_sites"]
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)
 def test_matches_sql(spark, sf001, name):
-    assert_same(getattr(charging, name)(spark, sf001), duck(sf001, reference_sql(name)))
+    assert_same(getattr(charging, name)(spark, sf001), duck(sf001, statement_sql(name)))
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)
 def test_matches_sql_on_odd_rows(spark, odd, name):
-    assert_same(getattr(charging, name)(spark, odd), duck(odd, reference_sql(name)))
+    assert_same(getattr(charging, name)(spark, odd), duck(odd, statement_sql(name)))
 
 
 POWER_CASES = [
@@ -73,4 +73,4 @@ def test_fact_ids_dense(spark, sf001):
 
 @pytest.mark.parametrize("name", ["check_site_mapping", "chargers_per_km2"])
 def test_zone_matching_matches_sql(spark, sf001, name):
-    assert_same(getattr(charging, name)(spark, sf001), duck(sf001, reference_sql(name)))
+    assert_same(getattr(charging, name)(spark, sf001), duck(sf001, statement_sql(name)))

@@ -91,9 +91,9 @@ def test_dim_geography_shares_sum_to_one(spark, sf001):
 @pytest.mark.parametrize("name", ["build_dim_geography", "zone_name_match_report"])
 def test_geography_matches_sql(spark, sf001, name):
     from oracle import assert_same, duck
-    from voltmap.plans import reference_sql
+    from voltmap.plans import statement_sql
 
-    assert_same(getattr(geography, name)(spark, sf001), duck(sf001, reference_sql(name)))
+    assert_same(getattr(geography, name)(spark, sf001), duck(sf001, statement_sql(name)))
 
 
 def test_snapshot_headers_conform():

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from voltmap.functions.ranges import expand_ranges
-from voltmap.plans import reference_sql, reports
+from voltmap.plans import statement_sql, reports
 
 
 @pytest.mark.parametrize("name", ["belt_traffic_monthly", "build_traffic_monthly"])
 def test_matches_sql(spark, sf001, name):
-    assert_same(getattr(reports, name)(spark, sf001), duck(sf001, reference_sql(name)))
+    assert_same(getattr(reports, name)(spark, sf001), duck(sf001, statement_sql(name)))
 
 
 def test_expand_ranges(spark):
@@ -76,13 +76,13 @@ def test_zone_demographics_weights(spark):
 
 
 def test_housing_matches_sql(spark, sf001):
-    assert_same(reports.build_housing_tenure(spark, sf001), duck(sf001, reference_sql("build_housing_tenure")))
+    assert_same(reports.build_housing_tenure(spark, sf001), duck(sf001, statement_sql("build_housing_tenure")))
 
 
 def test_crosswalk_matches_sql(spark, sf001):
-    assert_same(reports.build_tract_crosswalk(spark, sf001), duck(sf001, reference_sql("build_tract_crosswalk")))
+    assert_same(reports.build_tract_crosswalk(spark, sf001), duck(sf001, statement_sql("build_tract_crosswalk")))
 
 
 @pytest.mark.parametrize("name", ["build_tract_indicators", "build_zone_demographics"])
 def test_tracts_match_sql(spark, sf001, name):
-    assert_same(getattr(reports, name)(spark, sf001), duck(sf001, reference_sql(name)))
+    assert_same(getattr(reports, name)(spark, sf001), duck(sf001, statement_sql(name)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same, duck
-from voltmap.plans import reference_sql, vehicles
+from voltmap.plans import statement_sql, vehicles
 
 SQL_JOBS = ["build_dim_vehicles", "build_dim_vehicle_history", "ev_share_by_district_year",
             "zone_ev_growth", "fleet_age_by_zone_year", "approx_distinct_vehicle_profiles",
@@ -15,13 +15,13 @@ SQL_JOBS = ["build_dim_vehicles", "build_dim_vehicle_history", "ev_share_by_dist
 
 @pytest.mark.parametrize("name", SQL_JOBS)
 def test_matches_sql(spark, sf001, name):
-    assert_same(getattr(vehicles, name)(spark, sf001), duck(sf001, reference_sql(name)))
+    assert_same(getattr(vehicles, name)(spark, sf001), duck(sf001, statement_sql(name)))
 
 
 @pytest.mark.parametrize("name", ["build_dim_vehicle_history", "registry_profile_by_year",
                                   "registry_rejected_rows"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
-    assert_same(getattr(vehicles, name)(spark, odd), duck(odd, reference_sql(name)))
+    assert_same(getattr(vehicles, name)(spark, odd), duck(odd, statement_sql(name)))
 
 
 SCHEMA = ("ejercicio int, cod_distrito string, distrito string, cod_barrio string, barrio string, "

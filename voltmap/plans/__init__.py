@@ -13,11 +13,11 @@ import os
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     """SQL text that states what job ``name`` returns, over the raw tables as views."""
     with open(os.path.join(_SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
-def reference_sql_names() -> list[str]:
+def statement_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql"))
