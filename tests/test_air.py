@@ -12,7 +12,7 @@ from voltmap.plans import air, statement_sql
 
 SQL_JOBS = ["unpivot_daily_readings", "no2_station_month", "pollutant_monthly_city",
             "station_reading_coverage", "late_delivery_report", "orphan_station_readings",
-            "station_outlier_days"]
+            "station_outlier_days", "zone_no2_year_change"]
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)

@@ -10,7 +10,7 @@ from voltmap.plans import statement_sql, vehicles
 SQL_JOBS = ["build_dim_vehicles", "build_dim_vehicle_history", "ev_share_by_district_year",
             "zone_ev_growth", "fleet_age_by_zone_year", "approx_distinct_vehicle_profiles",
             "registry_profile_by_year", "registry_rejected_rows", "forecast_demand",
-            "forecast_backtest"]
+            "forecast_backtest", "registry_name_drift"]
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)

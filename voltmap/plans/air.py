@@ -239,6 +239,19 @@ def outlier_days(air_daily: DataFrame, magnitud: int = NO2, factor: float = 3.0)
         "n_dias", F.try_divide(F.col("valor"), F.col("median_mes")).alias("ratio"))
 
 
+def no2_year_change(air_daily: DataFrame, stations: DataFrame, years=(2024, 2025, 2026)) -> DataFrame:
+    """NO2 zone-month means against the same month one year earlier, per zone."""
+    zm = air_quality_monthly(air_daily, stations, years=years).select(
+        "cod_bar", "ano", "mes", "no2_media_mes_barrio")
+    zm = zm.groupBy("cod_bar", "ano", "mes").agg(F.avg("no2_media_mes_barrio").alias("no2"))
+    prev = zm.select("cod_bar", (F.col("ano") + 1).alias("ano"), "mes", F.col("no2").alias("no2_prev"))
+    j = zm.join(prev, ["cod_bar", "ano", "mes"], "left")
+    delta = F.col("no2") - F.col("no2_prev")
+    return j.select("cod_bar", "ano", "mes", period_key("ano", "mes").alias("id_tiempo"),
+                    F.col("no2").alias("no2_media_mes_barrio"), F.col("no2_prev").alias("no2_prev_year"),
+                    delta.alias("delta"), F.try_divide(delta, F.col("no2_prev")).alias("pct_change"))
+
+
 def fact_air_quality(silver: DataFrame) -> DataFrame:
     """Typed zone-month NO2 fact with a dense id ordered by zone, month and names."""
     fact = silver.select(
@@ -312,6 +325,12 @@ def station_outlier_days(spark: SparkSession, folder: str) -> DataFrame:
     return outlier_days(Tables(spark, folder).air_daily)
 
 
+def zone_no2_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year change of zone NO2 monthly means, same calendar month."""
+    t = Tables(spark, folder)
+    return no2_year_change(t.air_daily, checked_active_stations(t.air_stations, t.air_daily))
+
+
 def build_fact_air_quality(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Zone-month NO2 fact with a dense id, written as ``fact_calidad_aire``."""
     silver = build_air_quality_monthly(spark, folder, warehouse=warehouse)

@@ -387,3 +387,22 @@ def forecast_backtest(spark: SparkSession, folder: str, holdout: int = 2025) ->
     t = Tables(spark, folder)
     history = fact_vehicle_history(dim_vehicle_history(t.vehicle_registry), dim_geography(t.zone_areas))
     return backtest(history, holdout)
+
+
+def name_drift(registry: DataFrame) -> DataFrame:
+    """Zone codes whose cleaned zone name differs across rows or snapshots, with each spelling.
+
+    One row per (zone code, year, cleaned name) for codes holding two or more
+    distinct names, with the rows and vehicles carrying that spelling.
+    """
+    rows = kept_rows(registry)
+    per_name = rows.groupBy("cod_barrio", "ejercicio", "barrio").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(count_col()).cast("long").alias("n_vehicles"))
+    drifting = (per_name.groupBy("cod_barrio").agg(F.count_distinct(F.coalesce("barrio", F.lit(""))).alias("_n"))
+                .where(F.col("_n") > 1).select("cod_barrio"))
+    return per_name.join(drifting, "cod_barrio", "left_semi")
+
+
+def registry_name_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of each zone code's name across registry rows and snapshots."""
+    return name_drift(Tables(spark, folder).vehicle_registry)
