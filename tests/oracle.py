@@ -53,6 +53,8 @@ def assert_same(spark_df, expected: pd.DataFrame, float_tol: float = 1e-6) -> No
     columns = list(spark_df.columns)
     assert sorted(columns) == sorted(expected.columns), (columns, list(expected.columns))
     assert len(got) == len(expected), f"rows: spark {len(got)} vs oracle {len(expected)}"
+    if len(got) == 0:
+        return
     a, b = _normal(got, columns), _normal(expected, columns)
     ka = _to_str_key(a).apply(lambda r: "|".join(r), axis=1)
     kb = _to_str_key(b).apply(lambda r: "|".join(r), axis=1)
