@@ -12,7 +12,7 @@ from ..functions.power import array_peak, array_total, power_text_key, with_powe
 from ..functions.text import normalize_name
 from ..operators.columns import trim_strings
 from ..operators.ids import dense_id
-from ..operators.joins import assert_unique, orphans
+from ..operators.joins import join_many_to_one, orphans
 from ..sources.sinks import write_table
 from ..sources.tables import Tables
 from .common import SOURCE_CHARGERS
@@ -45,8 +45,8 @@ def dim_charging_points(sites: DataFrame, zones: DataFrame, aliases: dict | None
     s = s.withColumn("_kb", key_b).withColumn("_kd", site_name_key("distrito"))
     z = zones.select(site_name_key("nombre").alias("_kb"), site_name_key("nomdis").alias("_kd"),
                      parse_int_code("cod_bar").alias("cod_bar"), parse_int_code("coddis").alias("cod_dis"))
-    assert_unique(z, ["_kb", "_kd"], "zone list keys")
-    joined = s.withColumnRenamed("cod_bar", "num_barrio").join(z, ["_kb", "_kd"], "left")
+    joined = join_many_to_one(s.withColumnRenamed("cod_bar", "num_barrio"), z, ["_kb", "_kd"], "left",
+                              what="zone list keys")
     if warn_unmatched:
         report_unmatched(unmatched_pairs(joined))
     address = F.concat(F.col("ubicacion"), F.lit(", "), F.col("distrito"), F.lit(", Madrid, Spain"))
