@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_pairs, line_labels, near_duplicates, resampling, source_mixing
+from . import (byte_pairs, line_labels, near_duplicates, resampling, shard_table, source_mixing,
+               token_files, url_filter)
+from .url_filter import Rule
+from ..session import scratch_path
 from ..sources.tables import table_path
 
 
@@ -55,3 +58,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     found = source_mixing.copies_taken(_table(spark, folder, "documents"))
     return found.select("doc_id", "source", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"))
+
+
+#: Hosts and folders that are allowed or blocked whatever the trees say.
+URL_RULES = (Rule("org/", "allow"), Rule("example.org/es/", "block"), Rule("example.org/en/1", "block"),
+             Rule("com/fr/", "allow"), Rule("com/de/", "block"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    return url_filter.filter_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def shard_placement(spark: SparkSession, folder: str, shards: int = 256) -> DataFrame:
+    """The table slot and shard of every document."""
+    docs = _table(spark, folder, "documents").select("doc_id")
+    return shard_table.place(docs, ["doc_id"], [f"shard-{n:04d}" for n in range(shards)])
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token shard files; from the files, each document's place and checksum."""
+    path = scratch_path(spark, "tokens")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    return token_files.read_index(spark, path)
