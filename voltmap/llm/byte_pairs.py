@@ -29,12 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from .frames import fresh_name
-from .pieces import PieceEncoder, id_lists
-
-#: Published split pattern of the byte-level vocabularies: contractions, words,
-#: numbers, other visible runs, white space.
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-                 r"|\s+(?!\S)|\s+")
+from .pieces import SPLIT_PATTERN, Memory, PieceEncoder, id_lists
 
 #: Contract pieces(w, s) until no neighbouring tokens of any piece can be merged.
 #: A merge's code orders by rank; its low halves name the two characters that join.
@@ -84,19 +79,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class ByteCodec:
     """Encodes and decodes text by one rank file, in an in-memory database of its own.
 
-    Remembers up to ``max_known`` split pieces and as many token runs, so memory
-    stays bounded; ``batch`` bounds the rows of one recursive query.
+    Remembers split pieces and token runs, about ``max_known`` of each a generation;
+    ``batch`` bounds the pieces of one recursive query.
     """
 
-    def __init__(self, rank_path: str, max_known: int = 250_000, batch: int = 50_000):
+    def __init__(self, rank_path: str, max_known: int = 150_000, batch: int = 50_000):
         self._ranks = read_ranks(rank_path)
         if max(self._ranks.values()) > _MAX_RANK:
             raise ValueError(f"ranks above {_MAX_RANK} are not supported")
-        self._max_known, self._batch = max_known, batch
+        self._batch = batch
         self._split = regex.compile(SPLIT_PATTERN)
         self._of_byte = [chr(self._ranks[bytes([b])] + _FIRST_CHARACTER) for b in range(256)]
-        self._known: dict[str, bytes] = {}
-        self._texts: dict[bytes, bytes] = {}
+        self._known, self._texts = Memory(max_known), Memory(max_known)
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._load("merges", self._merges())
         ids = np.fromiter(self._ranks.values(), np.int32)
@@ -153,11 +147,7 @@ class ByteCodec:
         for at in range(0, len(pieces), self._batch):
             split = list(map(self._split.findall, pieces[at:at + self._batch]))
             wanted = set(chain.from_iterable(split))
-            new = [word for word in wanted if word not in self._known]
-            if len(self._known) + len(new) > self._max_known:
-                self._known.clear()
-                new = list(wanted)
-            if new:
+            if new := self._known.missing(wanted):
                 self._contract(new)
             known = self._known
             out.extend(known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words])
@@ -179,10 +169,7 @@ class ByteCodec:
                 edges = [0, *(4 * np.flatnonzero(self._opens[ids])).tolist(), len(raw)]
                 cut.append([raw[a:b] for a, b in pairwise(edges) if a < b])
             wanted = set(chain.from_iterable(cut))
-            new = [run for run in wanted if run not in self._texts]
-            if len(self._texts) + len(new) > self._max_known:
-                self._texts.clear()
-                new = list(wanted)
+            new = self._texts.missing(wanted)
             for at in range(0, len(new), self._batch):
                 self._decode_runs(new[at:at + self._batch])
             yield from (b"".join(map(self._texts.__getitem__, runs)) for runs in cut)

@@ -14,6 +14,11 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+#: Published split pattern of the byte-level vocabularies: contractions, words,
+#: numbers, other visible runs, white space.
+SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+                 r"|\s+(?!\S)|\s+")
+
 #: A space with white space (or the text's end) on both sides is no border.
 _UNCLEAR_SPACE = re.compile(r"\s (?:\s|\Z)")
 _BORDER = re.compile(r"(?= \S)")
@@ -30,30 +35,52 @@ def split_pieces(text: str) -> tuple[str, list[str]]:
     return first, rest
 
 
+class Memory(dict):
+    """Results by key, of which at most two generations of about ``size`` are kept.
+
+    When one is full the older one is dropped, so keys in use stay and memory is bounded
+    whatever the corpus holds; that changes only the speed.
+    """
+
+    def __init__(self, size: int):
+        super().__init__()
+        self._size = size
+        self._older: dict = {}
+
+    def missing(self, wanted: set) -> list:
+        """Those of ``wanted`` that must be added; the others are then sure to be there."""
+        if len(self) > self._size:
+            self._older = dict(self)
+            self.clear()
+        new = []
+        for key in wanted:
+            if key not in self:
+                if (found := self._older.get(key)) is None:
+                    new.append(key)
+                else:
+                    self[key] = found
+        return new
+
+
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers up to ``max_pieces`` encoded pieces.
+    """Encodes texts piece by piece and remembers encoded pieces.
 
     ``encode_pieces`` turns a list of distinct strings into one little-endian
-    unsigned 32-bit id string each.  The memory is emptied when it is full, so it
-    stays bounded whatever the corpus holds; that changes only the speed.
+    unsigned 32-bit id string each.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]],
                  max_pieces: int = 250_000, max_chars: int = 2_000_000):
         self._encode_pieces = encode_pieces
-        self._max_pieces = max_pieces
+        self._known = Memory(max_pieces)
         self._max_chars = max_chars
-        self._known: dict[str, bytes] = {}
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         cut = [split_pieces(text) for text in texts]
         wanted = set()
         for _, rest in cut:
             wanted.update(rest)
-        new = [piece for piece in wanted if piece not in self._known]
-        if len(self._known) + len(new) > self._max_pieces:
-            self._known.clear()
-            new = list(wanted)
+        new = self._known.missing(wanted)
         firsts = list({first for first, _ in cut if first})
         ids = self._encode_pieces(firsts + [" " + piece for piece in new])
         starts = dict(zip(firsts, ids))

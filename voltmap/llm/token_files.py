@@ -9,18 +9,21 @@ single row: the bit planes, their running counts, and where each document ends.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from .pieces import PieceEncoder
+from .pieces import SPLIT_PATTERN, Memory, PieceEncoder
 
 #: Bits between two running counts.
 _BLOCK = 512
@@ -119,26 +122,38 @@ class WaveletMatrix:
         return ids
 
 
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Bytes that print stand for themselves; the others get characters from 256 on.
+    """
+    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(byte if byte in prints else next(others)) for byte in range(256)]
+
+
 @cache
 def _encoder(tokenizer_path: str) -> tuple[PieceEncoder, int]:
-    """The piece encoder of one tokenizer file, and the bits its ids need; kept between tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    """The piece encoder of one tokenizer file, and the bits its ids need; kept between tasks.
 
+    The tokenizer's model encodes each distinct word once; names of special tokens in a
+    text are ordinary text.
+    """
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        raise ValueError("only byte-level tokenizers without a normalizer are supported")
+    tokenize, split = tokenizer.model.tokenize, regex.compile(SPLIT_PATTERN).findall
+    shown = byte_characters()
+    known = Memory(300_000)
 
     def encode(pieces: list[str]) -> list[bytes]:
-        found = []
-        for at in range(0, len(pieces), 10_000):
-            batch = tokenizer.encode_batch_fast(pieces[at:at + 10_000], add_special_tokens=False)
-            sizes = [len(e) for e in batch]
-            ids = np.array([i for e in batch for i in e.ids], "<u4").tobytes()
-            ends = (4 * np.cumsum([0, *sizes])).tolist()
-            found += [ids[a:b] for a, b in zip(ends, ends[1:])]
-        return found
-
-    return PieceEncoder(encode, max_pieces=400_000), int(tokenizer.get_vocab_size() - 1).bit_length()
+        words = list(map(split, pieces))
+        for word in known.missing(set(chain.from_iterable(words))):
+            tokens = tokenize(word.encode().decode("latin-1").translate(shown))
+            known[word] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        return [known[each[0]] if len(each) == 1 else b"".join([known[word] for word in each]) for each in words]
+
+    return PieceEncoder(encode, max_pieces=600_000, max_chars=4_000_000), int(tokenizer.get_vocab_size() - 1).bit_length()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 2,
