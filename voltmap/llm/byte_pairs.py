@@ -83,7 +83,7 @@ class ByteCodec:
     ``batch`` bounds the pieces of one recursive query.
     """
 
-    def __init__(self, rank_path: str, max_known: int = 150_000, batch: int = 50_000):
+    def __init__(self, rank_path: str, max_known: int = 300_000, batch: int = 50_000):
         self._ranks = read_ranks(rank_path)
         if max(self._ranks.values()) > _MAX_RANK:
             raise ValueError(f"ranks above {_MAX_RANK} are not supported")
