@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from voltmap.plans import air, statement_sql
+from voltmap.sources.tables import Tables
 
 SQL_JOBS = ["unpivot_daily_readings", "no2_station_month", "pollutant_monthly_city",
             "station_reading_coverage", "late_delivery_report", "orphan_station_readings",
@@ -88,6 +89,17 @@ def test_active_station_without_site_fails(spark):
 
 
 def test_percentiles_within_rank_error(spark, sf001):
-    approx = air.approx_no2_percentiles(spark, sf001).collect()
-    assert approx
-    assert all(r.p50 <= r.p95 for r in approx)
+    t = Tables(spark, sf001)
+    stations = air.checked_active_stations(t.air_stations, t.air_daily).select(
+        F.col("id_estacion_site").alias("site"), "cod_bar").distinct()
+    days = air.daily_readings(t.air_daily.where("magnitud = 8")).where("valido").select(
+        air.site_id().alias("site"), F.year("fecha").alias("ano"), "valor").join(stations, "site")
+    approx = air.approx_no2_percentiles(spark, sf001)
+    ranks = days.join(approx, ["cod_bar", "ano"]).groupBy("cod_bar", "ano").agg(
+        F.avg((F.col("valor") < F.col("p50")).cast("double")).alias("under50"),
+        F.avg((F.col("valor") <= F.col("p50")).cast("double")).alias("upto50"),
+        F.avg((F.col("valor") < F.col("p95")).cast("double")).alias("under95"),
+        F.avg((F.col("valor") <= F.col("p95")).cast("double")).alias("upto95")).collect()
+    assert ranks
+    for r in ranks:
+        assert r.under50 - 0.01 <= 0.5 <= r.upto50 + 0.01 and r.under95 - 0.01 <= 0.95 <= r.upto95 + 0.01

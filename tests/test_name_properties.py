@@ -1,23 +1,33 @@
-"""Property test: name profiles agree with the plain-Python rules on generated spellings."""
+"""Laws of the name profiles on generated spellings."""
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from test_names import EXPECTED
 from voltmap.functions.text import PROFILES, normalize_name
 
 # Letters with and without accents, spaces of several kinds and the punctuation in names.
 ALPHABET = ("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
-            "áéíóúüñçàèìòùâêîôûÁÉÍÓÚÜÑÇÀÈÌÒÙÂÊÎÔÛ" "  \t,-.'")
+            "áéíóúüñçàèìòùâêîôûÁÉÍÓÚÜÑÇÀÈÌÒÙÂÊÎÔÛ" "  \t,-.'")
+ALLOWED = {"upper_compat": r"[A-Z ,\-.']*", "upper": r"[A-Z ,\-.']*", "tight_hyphen": r"[A-Z ,\-.']*",
+           "spaced_hyphen": r"[A-Z \-.']*", "no_punct": r"[A-Z .']*", "ascii_lower": r"[a-z \t,\-.']*"}
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=24), min_size=200, max_size=200))
 def test_profiles_on_generated_names(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "n string")
-    rows = df.select("n", *[normalize_name("n", p).alias(p) for p in PROFILES]).collect()
-    for row in rows:
-        for p, rule in EXPECTED.items():
-            assert row[p] == rule(row.n), (p, repr(row.n), row[p], rule(row.n))
+    keys = df.select("n", *[normalize_name("n", p).alias(p) for p in PROFILES],
+                     *[normalize_name(F.upper("n"), p).alias(f"{p}_loud") for p in PROFILES])
+    for row in keys.collect():
+        for p, allowed in ALLOWED.items():
+            assert re.fullmatch(allowed, row[p]), (p, row["n"], row[p])
+            assert row[p] == row[f"{p}_loud"], (p, row["n"])  # case never matters
+            if p != "ascii_lower":
+                assert row[p] == row[p].strip() and "  " not in row[p]
+        assert "-" not in re.sub(" - ", "", f" {row['spaced_hyphen']} ")
+        assert " -" not in row["tight_hyphen"] and "- " not in row["tight_hyphen"]

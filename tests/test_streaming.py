@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from test_air import _reading_rows
@@ -43,6 +44,31 @@ def test_corrected_delivery_updates_month_across_restart(spark):
     assert [(r.no2_media_mes_barrio, r.dias_validos_total) for r in rows] == [(40.0, 3)]
 
 
+def test_batch_stopped_midway_loses_nothing(spark):
+    base = tempfile.mkdtemp(prefix="voltmap-replay-")
+    stations = spark.createDataFrame([("S1", 1, 11, 1, "Zona", "Distrito")],
+                                     "id_estacion_site string, estacion bigint, cod_bar int, cod_dis int, "
+                                     "nombre_barrio string, nombre_distrito string")
+    month = lambda m, value: _reading_rows(spark, [dict(estacion=1, punto="S1_8_6", ano=2025, mes=m, values=[value],
+                                                        flags=["V"], loaded_at=dt.datetime(2025, m + 1, 2))])
+    stream = AirQualityStream(spark, base, month(1, 1.0).schema, stations, os.path.join(base, "state"), base)
+    stream.process_batch(month(1, 10.0), 0)
+    write = stream._write
+
+    def fail_late(df, table, epoch_id):
+        if table == "zone_month":
+            raise OSError("stopped for the test")
+        return write(df, table, epoch_id)
+
+    stream._write = fail_late
+    with pytest.raises(OSError):
+        stream.process_batch(month(2, 20.0), 1)
+    stream._write = write
+    for _ in range(2):  # a batch can also be replayed after it was committed
+        stream.process_batch(month(2, 20.0), 1)
+    assert sorted((r.mes, r.no2_media_mes_barrio) for r in stream.result().collect()) == [(1, 10.0), (2, 20.0)]
+
+
 def test_vehicle_stream_counts_each_row_once(spark):
     base = tempfile.mkdtemp(prefix="voltmap-vstream-")
     os.makedirs(os.path.join(base, "incoming"))

@@ -1,7 +1,6 @@
 """Locale-aware number parsing and key arithmetic as column expressions.
 
-All parsing is NULL on failure (``try_cast``), never an error, and a parsed
-``NaN`` becomes NULL so that missing stays missing.
+Anything but a plain number gives NULL, never an error.
 """
 
 from __future__ import annotations
@@ -12,14 +11,18 @@ from pyspark.sql import functions as F
 from .text import col_of, trim_ws
 
 
-def _nan_to_null(c: Column) -> Column:
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+#: Digits with at most a sign, one point and an exponent; a cast alone would also take "12d" or "Infinity".
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def _to_double(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def parse_decimal_comma(c) -> Column:
     """Text with a decimal comma (``1234,5``) to double; only ``,`` becomes ``.``."""
     text = F.replace(trim_ws(c), F.lit(","), F.lit("."))
-    return _nan_to_null(text.try_cast("double"))
+    return _to_double(text)
 
 
 def parse_thousands_dot(c) -> Column:
@@ -29,17 +32,18 @@ def parse_thousands_dot(c) -> Column:
     groups thousands.  ``-``, empty or unparsable text gives NULL.
     """
     text = F.replace(F.replace(trim_ws(c), F.lit("."), F.lit("")), F.lit(","), F.lit("."))
-    return _nan_to_null(text.try_cast("double"))
+    return _to_double(text)
 
 
 def parse_plain_double(c) -> Column:
     """Text with a decimal point to double; ``-``, ``''`` or junk give NULL."""
-    return _nan_to_null(trim_ws(c).try_cast("double"))
+    return _to_double(trim_ws(c))
 
 
 def parse_int_code(c) -> Column:
     """Trimmed text to integer (``'011'`` and ``' 11'`` give 11); unparsable is NULL."""
-    return trim_ws(col_of(c).cast("string")).try_cast("int")
+    text = trim_ws(col_of(c).cast("string"))
+    return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("int"))
 
 
 def period_key(year, month) -> Column:

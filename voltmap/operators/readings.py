@@ -58,6 +58,18 @@ def current_readings(readings: DataFrame) -> DataFrame:
             .drop("_latest"))
 
 
+def current_totals(readings: DataFrame, calendar_days: bool = False) -> DataFrame:
+    """``n_valid`` and ``sum_valid`` of the latest delivery of each reading key.
+
+    The 31 days are summed inside each row first, so only two numbers a row are shuffled
+    and hot keys and copies collapse in every task.  Rows with the same key and
+    ``loaded_at`` are copies of each other.
+    """
+    totals = valid_day_totals(readings.where(F.col("loaded_at").isNotNull()), calendar_days)
+    last = F.max(F.struct("loaded_at", "n_valid", "sum_valid")).alias("last")
+    return totals.groupBy(*READING_KEY).agg(last).select(*READING_KEY, "last.n_valid", "last.sum_valid")
+
+
 def site_id(col: str = "punto_muestreo") -> Column:
     """Sampling-site id: the first ``_``-separated token of the sampling point, trimmed."""
     return trim_ws(F.substring_index(F.col(col), "_", 1))

@@ -16,8 +16,9 @@ from ..functions.text import trim_ws
 from ..operators.columns import ensure_columns
 from ..operators.ids import dense_id
 from ..operators.quality import enforce_empty, require_columns
-from ..operators.readings import (READING_KEY, current_readings, site_id, unpivot_days,
-                                  valid_day_totals)
+from ..operators.readings import (READING_KEY, current_readings, current_totals, site_id,
+                                  unpivot_days)
+from ..session import scratch_path
 from ..sources.sinks import write_table
 from ..sources.tables import Tables
 from .common import run_date_col, today
@@ -45,7 +46,7 @@ def station_months(readings: DataFrame, magnitud: int | None = NO2) -> DataFrame
     Days are not checked against the calendar; months without a valid day vanish.
     """
     cur = readings if magnitud is None else readings.where(F.col("magnitud") == magnitud)
-    cur = valid_day_totals(current_readings(cur))
+    cur = current_totals(cur)
     agg = (cur.groupBy(site_id().alias("id_estacion_site"), "estacion", "ano", "mes")
               .agg(F.sum("sum_valid").alias("_sum"), F.sum("n_valid").cast("long").alias("dias_validos"))
               .where(F.col("dias_validos") > 0))
@@ -57,7 +58,7 @@ def station_months(readings: DataFrame, magnitud: int | None = NO2) -> DataFrame
 
 def pollutant_city_months(air_daily: DataFrame) -> DataFrame:
     """City-wide mean of every pollutant per month over all valid station-days."""
-    cur = valid_day_totals(current_readings(air_daily)).where(F.col("n_valid") > 0)
+    cur = current_totals(air_daily).where(F.col("n_valid") > 0)
     agg = cur.groupBy("magnitud", "ano", "mes").agg(
         F.sum("sum_valid").alias("_sum"),
         F.sum("n_valid").cast("long").alias("n_dias"),
@@ -69,7 +70,7 @@ def pollutant_city_months(air_daily: DataFrame) -> DataFrame:
 def reading_coverage(air_daily: DataFrame, span_start: str = "2024-01-01",
                      span_end: str = "2026-06-30") -> DataFrame:
     """Per station, pollutant and year: months delivered and share of calendar days valid."""
-    cur = valid_day_totals(current_readings(air_daily), calendar_days=True)
+    cur = current_totals(air_daily, calendar_days=True)
     agg = cur.groupBy("estacion", "magnitud", "ano").agg(
         F.count_distinct("mes").alias("n_months"),
         F.sum("n_valid").cast("long").alias("valid_days"))
@@ -84,34 +85,29 @@ def reading_coverage(air_daily: DataFrame, span_start: str = "2024-01-01",
 def delivery_lateness(air_daily: DataFrame, late_after_days: int = 30) -> DataFrame:
     """Per reading month: rows, keys, late rows, largest delay, re-delivered keys, repeats.
 
-    One aggregation collapses exact repeats (keeping their multiplicity), a
-    second one counts delivery times per reading key; both are partial
-    (map-side) aggregations, so a hot key never lands whole in one task.
+    Rows with the same reading key and ``loaded_at`` are repeats.  They are counted in a
+    partial aggregation over six columns, then summed by key and by month, so a hot
+    key never lands whole in one task.
     """
-    # First instant of the following month as epoch seconds, independent of the session time zone.
+    # First instant of the following month in microseconds, independent of the session time zone.
     next_year = F.col("ano") + F.when(F.col("mes") == 12, 1).otherwise(0)
     next_month = F.col("mes") % 12 + 1
-    month_end = F.unix_seconds(F.make_timestamp(next_year, next_month, F.lit(1), F.lit(0), F.lit(0),
-                                                F.lit(0), F.lit("UTC")))
-    distinct_rows = air_daily.groupBy(*air_daily.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    delay_sec = F.unix_seconds(F.col("loaded_at")) - month_end
-    by_row = distinct_rows.select(
-        *READING_KEY, "loaded_at", "_copies",
-        F.floor(delay_sec / F.lit(86400)).cast("long").alias("_delay_days"),
-        (delay_sec > F.lit(late_after_days * 86400)).alias("_late"))
-    per_month = by_row.groupBy("ano", "mes").agg(
-        F.sum("_copies").cast("long").alias("n_rows"),
-        F.sum(F.when(F.col("_late"), F.col("_copies")).otherwise(0)).cast("long").alias("n_late"),
-        F.max("_delay_days").alias("max_delay_days"),
-        F.sum(F.col("_copies") - 1).cast("long").alias("n_repeated"))
-    per_key = (by_row.groupBy(*READING_KEY)
-               .agg(F.count_distinct("loaded_at").alias("_loads"))
-               .groupBy("ano", "mes")
-               .agg(F.count(F.lit(1)).alias("n_keys"),
-                    F.count_if(F.col("_loads") >= 2).alias("n_redelivered")))
-    return (per_month.join(per_key, ["ano", "mes"])
-            .select("ano", "mes", "n_rows", "n_keys", "n_late", "max_delay_days",
-                    "n_redelivered", "n_repeated"))
+    month_end = F.unix_micros(F.make_timestamp(next_year, next_month, F.lit(1), F.lit(0), F.lit(0),
+                                               F.lit(0), F.lit("UTC")))
+    day = 86_400_000_000
+    delay = F.unix_micros(F.col("loaded_at")) - month_end
+    loads = air_daily.groupBy(*READING_KEY, "loaded_at").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "*", delay.alias("_delay"))
+    keys = loads.groupBy(*READING_KEY).agg(
+        F.sum("_rows").alias("_rows"), F.sum(F.col("_rows") - 1).alias("_repeated"),
+        F.sum(F.when(F.col("_delay") > late_after_days * day, F.col("_rows")).otherwise(0)).alias("_late"),
+        F.max("_delay").alias("_delay"), F.count("loaded_at").alias("_loads"))
+    return keys.groupBy("ano", "mes").agg(
+        F.sum("_rows").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_keys"),
+        F.sum("_late").cast("long").alias("n_late"),
+        F.floor(F.max("_delay") / F.lit(day)).cast("long").alias("max_delay_days"),
+        F.count_if(F.col("_loads") >= 2).alias("n_redelivered"),
+        F.sum("_repeated").cast("long").alias("n_repeated"))
 
 
 def is_active(col: str = "situacion"):
@@ -169,7 +165,10 @@ def active_stations(air_stations: DataFrame, air_daily: DataFrame,
 def checked_active_stations(air_stations: DataFrame, air_daily: DataFrame,
                             run_date: str | None = None) -> DataFrame:
     """:func:`active_stations` after enforcing one site id per active station."""
-    tied = active_stations(air_stations, air_daily, run_date)
+    spark = air_stations.sparkSession
+    path = scratch_path(spark, "stations")
+    active_stations(air_stations, air_daily, run_date).write.parquet(path)
+    tied = spark.read.parquet(path)  # a short table: checking it doesn't read all readings again
     enforce_empty(tied.where(F.coalesce(F.col("_n_sites"), F.lit(0)) != 1)
                   .select("estacion", "_n_sites"),
                   "active stations without exactly one sampling-site id in the readings")
@@ -189,7 +188,8 @@ def air_quality_monthly(air_daily: DataFrame, stations: DataFrame, years=(2025,
     """
     readings = air_daily.where(F.col("ano").isin(list(years)))
     sm = station_months(readings, magnitud)
-    st = stations.select("id_estacion_site", "cod_bar", "cod_dis", "nombre_barrio", "nombre_distrito")
+    # A station that is listed twice counts once.
+    st = stations.select("id_estacion_site", "cod_bar", "cod_dis", "nombre_barrio", "nombre_distrito").distinct()
     joined = sm.join(st, "id_estacion_site")
     zone = joined.groupBy("cod_bar", "cod_dis", "nombre_barrio", "nombre_distrito", "ano", "mes").agg(
         F.avg("no2_media_mes").alias("no2_media_mes_barrio"),
@@ -212,11 +212,11 @@ def no2_percentiles(air_daily: DataFrame, stations: DataFrame, accuracy: int = 1
     task holding all its values.  Rank error is at most ``n / accuracy``.
     """
     cur = current_readings(air_daily.where(F.col("magnitud") == NO2))
-    days = unpivot_days(cur.withColumn("_site", site_id()), ["_site"], calendar_only=False)
-    valid = days.where(F.col("valido"))
-    st = stations.select(F.col("id_estacion_site").alias("_site"), "cod_bar")
-    joined = valid.join(st, "_site")
-    return joined.groupBy("cod_bar", "ano").agg(
+    # A station that is listed twice counts once; zones are attached before days become rows.
+    st = stations.select(F.col("id_estacion_site").alias("_site"), "cod_bar").distinct()
+    placed = cur.withColumn("_site", site_id()).join(st, "_site")
+    days = unpivot_days(placed, ["cod_bar"], calendar_only=False)
+    return days.where(F.col("valido")).groupBy("cod_bar", "ano").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.percentile_approx("valor", 0.5, accuracy).alias("p50"),
         F.percentile_approx("valor", 0.95, accuracy).alias("p95"))

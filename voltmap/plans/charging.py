@@ -67,13 +67,14 @@ def unmatched_pairs(joined: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_sites")))
 
 
-def report_unmatched(pairs: DataFrame, sample: int = 20) -> None:
-    """Log the unmatched spellings as a warning (count and a bounded sample); never fails."""
-    rows = pairs.orderBy(F.col("n_sites").desc(), "barrio", "distrito").limit(sample).collect()
-    if rows:
-        total = pairs.count()
-        log.warning("%d (barrio, distrito) spellings of charging sites match no zone, e.g. %s",
-                    total, [(r.barrio, r.distrito, r.n_sites) for r in rows])
+def report_unmatched(pairs: DataFrame) -> None:
+    """Log a warning for each (barrio, distrito) spelling that matches no zone; never fails.
+
+    Rows reach the driver one partition at a time.
+    """
+    for row in pairs.toLocalIterator():
+        log.warning("charging sites match no zone: barrio %r, distrito %r (%d sites)",
+                    row["barrio"], row["distrito"], row["n_sites"])
 
 
 def power_by_operator(dim: DataFrame) -> DataFrame:

@@ -215,4 +215,5 @@ def payback_by_year(scorecard: DataFrame, forecast: DataFrame, years=(2026, 2027
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("anio", *[c for c in parts[0].columns if c != "anio"])
+    return out.withColumnRenamed("ve_2028", "ve_forecast").select(
+        "anio", *["ve_forecast" if c == "ve_2028" else c for c in parts[0].columns if c != "anio"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_decimal_comma, parse_int_code, zero_pad
-from ..functions.text import PROFILES, match_key, normalize_name
+from ..functions.text import PROFILES, match_key, normalize_name, trim_ws
 from ..operators.joins import bounded_broadcast
 from ..sources.sinks import write_table
 from ..sources.tables import Tables
@@ -75,7 +75,8 @@ def name_keys(zones: DataFrame) -> DataFrame:
     """Every zone's join keys under the six name profiles, for zone and district names."""
     cols = [parse_int_code("cod_bar").alias("cod_bar")]
     for src, suffix in (("nombre", "barrio"), ("nomdis", "distrito")):
-        cols += [normalize_name(src, p).alias(f"{p}_{suffix}") for p in PROFILES]
+        # Characters a profile drops can leave a space at an end.
+        cols += [trim_ws(normalize_name(src, p)).alias(f"{p}_{suffix}") for p in PROFILES]
     return zones.select(*cols)
 
 

@@ -2,7 +2,7 @@
 
 A :class:`LoadRun` memoises every table it writes, so jobs that share inputs
 (the wide fact needs eight of them) reuse the stored tables instead of
-recomputing their plans.  Every write replaces its table whole, and later
+recomputing their plans.  Every write is a new build of its table, and later
 stages read the stored files back, which cuts lineage between stages.
 """
 
@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.sinks import publish_view, write_clustered, write_table
+from ..session import scratch_path
+from ..sources.sinks import export_csv, new_build, publish_view, write_clustered, write_table
 from ..sources.tables import Tables
 from . import air, audits, charging, decision, facts, geography, reports, vehicles
 from .common import today
@@ -32,7 +33,8 @@ class LoadRun:
 
     def __init__(self, spark: SparkSession, folder: str, run_date: str | None = None,
                  warehouse: str | None = None, vehicle_year: int = 2025, score_year: int = 2025,
-                 fact_months: tuple[int, int] = (202501, 202512), forecast_years=(2026, 2027, 2028)):
+                 fact_months: tuple[int, int] = (202501, 202512), forecast_years=(2026, 2027, 2028),
+                 tract_patch: DataFrame | None = None):
         self.spark = spark
         self.raw = Tables(spark, folder)
         self.run_date = run_date or today()
@@ -41,6 +43,7 @@ class LoadRun:
         self.score_year = score_year
         self.fact_months = fact_months
         self.forecast_years = forecast_years
+        self.tract_patch = tract_patch
         self._built: dict[str, DataFrame] = {}
 
     def _table(self, name: str, build) -> DataFrame:
@@ -77,7 +80,8 @@ class LoadRun:
             self.raw.report_rows, self.raw.zones, self.run_date))
 
     def crosswalk(self) -> DataFrame:
-        return self._table("tract_crosswalk", lambda: reports.tract_crosswalk(self.raw.report_rows))
+        return self._table("tract_crosswalk", lambda: reports.tract_crosswalk(
+            self.raw.report_rows, self.tract_patch))
 
     def tracts(self) -> DataFrame:
         return self._table("tract_indicators", lambda: reports.tract_indicators(
@@ -159,6 +163,18 @@ class LoadRun:
         return {name: builders[name]() for name in TABLE_ORDER}
 
 
+    def export(self) -> None:
+        """CSV exports of the tract tables and of the zone demographics."""
+        for name, df in (("tract_crosswalk", self.crosswalk()), ("tract_indicators", self.tracts()),
+                         ("silver_indicadores_demograficos_barrio", self.demographics())):
+            export_csv(df, name, self.warehouse)
+
+
+def report_run(spark: SparkSession, folder: str) -> LoadRun:
+    """A run for a report: its tables go to scratch space and publish nothing."""
+    return LoadRun(spark, folder, warehouse=scratch_path(spark, "report"))
+
+
 # ---------------------------------------------------------------- jobs (spark, folder)
 
 
@@ -169,7 +185,7 @@ def build_fact_zone_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def priority_score(spark: SparkSession, folder: str) -> DataFrame:
     """Priority score 0-100 per zone-month, without and with NO2."""
-    return LoadRun(spark, folder).scores()
+    return report_run(spark, folder).scores()
 
 
 def build_fact_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,59 +195,59 @@ def build_fact_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly zone scorecard, published as view ``v_scoring_barrio``."""
-    return LoadRun(spark, folder).scorecard()
+    return report_run(spark, folder).scorecard()
 
 
 def top_zones(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Top zones by yearly score."""
-    return decision.top_zones(LoadRun(spark, folder).scorecard(), k)
+    return decision.top_zones(report_run(spark, folder).scorecard(), k)
 
 
 def top_zones_month(spark: SparkSession, folder: str, month: int = 1, k: int = 10) -> DataFrame:
     """Top zones by score in one month."""
-    run = LoadRun(spark, folder)
+    run = report_run(spark, folder)
     return decision.top_zones_month(run.fact_scores(), run.geography(), month, k)
 
 
 def payback_model(spark: SparkSession, folder: str) -> DataFrame:
     """Payback per zone, published as view ``v_modelo_economico``."""
-    return LoadRun(spark, folder).payback()
+    return report_run(spark, folder).payback()
 
 
 def score_weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """Rank shifts of every zone when one score criterion's weight is zeroed or doubled."""
-    return decision.weight_sensitivity(LoadRun(spark, folder).fact())
+    return decision.weight_sensitivity(report_run(spark, folder).fact())
 
 
 def payback_by_forecast_year(spark: SparkSession, folder: str) -> DataFrame:
     """Payback per zone for each forecast year."""
-    run = LoadRun(spark, folder)
+    run = report_run(spark, folder)
     return decision.payback_by_year(run.scorecard(), run.forecast(), run.forecast_years)
 
 
 def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Non-NULL counts per indicator over the wide fact."""
-    return audits.indicator_coverage(LoadRun(spark, folder).fact())
+    return audits.indicator_coverage(report_run(spark, folder).fact())
 
 
 def coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Zones with data per month of the wide fact."""
-    return audits.coverage_by_month(LoadRun(spark, folder).fact())
+    return audits.coverage_by_month(report_run(spark, folder).fact())
 
 
 def table_extent(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, month span and zones of the wide fact."""
-    return audits.table_extent(LoadRun(spark, folder).fact())
+    return audits.table_extent(report_run(spark, folder).fact())
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """NULL or repeated key values of every published table."""
-    return audits.primary_key_report(LoadRun(spark, folder).published())
+    return audits.primary_key_report(report_run(spark, folder).published())
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact references without a parent dimension row."""
-    return audits.foreign_key_report(LoadRun(spark, folder).published())
+    return audits.foreign_key_report(report_run(spark, folder).published())
 
 
 def write_clustered_marts(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -239,10 +255,8 @@ def write_clustered_marts(spark: SparkSession, folder: str, path: str | None = N
 
     Returns the rows per (table, year) read back from the written folders.
     """
-    from ..session import warehouse_dir
-
-    run = LoadRun(spark, folder)
-    base = path or os.path.join(warehouse_dir(spark), "marts")
+    run = report_run(spark, folder)
+    base = path or new_build(spark, "marts")
     parts = []
     for name, df in (("fact_vehiculos_historico", run.fact_vehicle_history()),
                      ("fact_indicadores_zonales", run.fact())):
@@ -259,6 +273,7 @@ def full_refresh_run(spark: SparkSession, folder: str, run_date: str | None = No
     """Run every stage, publish both views, and report the rows stored per table."""
     run = LoadRun(spark, folder, run_date=run_date, warehouse=warehouse)
     tables = run.published()
+    run.export()
     run.scorecard()
     run.payback()
     counts = [(name, tables[name].count()) for name in TABLE_ORDER]

@@ -28,5 +28,6 @@ sm AS (
 SELECT st.cod_bar, st.cod_dis, st.nombre_barrio, st.nombre_distrito, sm.ano * 100 + sm.mes AS id_tiempo,
        avg(sm.m) AS no2_media_mes_barrio, sum(sm.n) AS dias_validos_total, count(DISTINCT sm.site) AS n_estaciones,
        sum(sm.m * sm.n) / sum(sm.n) AS no2_media_mes_barrio_weighted, sm.ano, sm.mes, current_date AS fecha_pipeline
-FROM sm JOIN st ON st.id_estacion_site = sm.site
+FROM sm JOIN (SELECT DISTINCT id_estacion_site, cod_bar, cod_dis, nombre_barrio, nombre_distrito FROM st) AS st
+  ON st.id_estacion_site = sm.site
 GROUP BY st.cod_bar, st.cod_dis, st.nombre_barrio, st.nombre_distrito, sm.ano, sm.mes

@@ -10,6 +10,7 @@ brought to the driver; data rows stay distributed.  A sheet holds at most
 from __future__ import annotations
 
 import os
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,50 +36,11 @@ def header_cells(grid: DataFrame, row_no: int) -> list[str]:
     return [("" if c is None else str(c)).strip() for c in rows[0].cells]
 
 
-def merge_two_headers(top: list[str], sub: list[str]) -> list[str]:
-    """``top__sub`` where both are set, else whichever is non-empty."""
-    width = max(len(top), len(sub))
-    top = top + [""] * (width - len(top))
-    sub = sub + [""] * (width - len(sub))
-    out = []
-    for a, b in zip(top, sub):
-        out.append(f"{a}__{b}" if a and b else (a or b))
-    return out
-
-
-def dedupe_names(names: list[str]) -> list[str]:
-    """Suffix repeated names ``_1``, ``_2`` in order of appearance."""
-    seen: dict[str, int] = {}
-    out = []
-    for n in names:
-        if n in seen:
-            seen[n] += 1
-            out.append(f"{n}_{seen[n]}")
-        else:
-            seen[n] = 0
-            out.append(n)
-    return out
-
-
-def select_named(grid: DataFrame, names: list[str], keep: tuple[str, ...] = ("row_no",),
-                 skip_positions: tuple[int, ...] = ()) -> DataFrame:
-    """Project grid cells into columns named ``names`` (position i+1 for names[i])."""
-    cols = [F.col(k) for k in keep]
-    for i, name in enumerate(names):
-        if (i + 1) in skip_positions or not name:
-            continue
-        cols.append(cell(i + 1).alias(name))
-    return grid.select(*cols)
-
-
-def conformed_header(grid: DataFrame, row_no: int, fallback_row_no: int | None = None) -> list[str]:
-    """Conformed column names from one header row; empty cells take the fallback row's cell."""
-    main = header_cells(grid, row_no)
-    if fallback_row_no is not None:
-        back = header_cells(grid, fallback_row_no)
-        back = back + [""] * (len(main) - len(back))
-        main = [m or b for m, b in zip(main, back)]
-    return [conform_column_name(n) if n else "" for n in main]
+def column_names(grid: DataFrame, row_no: int, fallback_row_no: int) -> list[str]:
+    """Conformed names of all columns: the header cell or, where it is empty, the fallback row's."""
+    names = [conform_column_name(cell) for cell in header_cells(grid, row_no)]
+    spare = [conform_column_name(cell) for cell in header_cells(grid, fallback_row_no)]
+    return [name or other for name, other in zip_longest(names, spare, fillvalue="")]
 
 
 def forward_fill(df: DataFrame, col: str, partition: str = "report", order: str = "row_no") -> Column:

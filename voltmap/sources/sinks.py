@@ -1,12 +1,14 @@
 """Sinks for published tables: Parquet tables, CSV exports, clustered marts, views, JDBC.
 
-Every write replaces its target whole (``mode("overwrite")``), so rerunning a
-job after a failure never leaves a partial or doubled table.
+Every write goes to a new folder, so frames that were read from an earlier build stay
+readable, and a failed job leaves the last complete build in place.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +17,47 @@ from pyspark.sql import types as T
 from ..session import warehouse_dir
 
 
-def table_location(spark, name: str, warehouse: str | None = None) -> str:
-    return os.path.join(warehouse or warehouse_dir(spark), name)
+def new_build(spark, name: str, warehouse: str | None = None) -> str:
+    """A new folder for one build of ``name``; folders of later builds sort after it."""
+    build = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return os.path.join(warehouse or warehouse_dir(spark), name, build)
 
 
 def write_table(df: DataFrame, name: str, warehouse: str | None = None) -> DataFrame:
-    """Replace table ``name`` in the warehouse folder and return it read back.
+    """Store a new build of table ``name`` and return it read back.
 
     Reading back cuts the lineage: later stages start from the stored files.
     """
-    spark = df.sparkSession
-    path = table_location(spark, name, warehouse)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = new_build(df.sparkSession, name, warehouse)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def latest_build(spark, name: str, warehouse: str | None = None) -> str:
+    """Folder of the last complete build of ``name``: writers mark completion with ``_SUCCESS``."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(os.path.join(warehouse or warehouse_dir(spark), name, "*", "_SUCCESS"))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    if not found:
+        raise FileNotFoundError(f"table {name} has no complete build")
+    return max(str(status.getPath().getParent()) for status in found)
 
 
 def read_published(spark, name: str, warehouse: str | None = None) -> DataFrame:
-    return spark.read.parquet(table_location(spark, name, warehouse))
+    """The last complete build of table ``name``."""
+    return spark.read.parquet(latest_build(spark, name, warehouse))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Export a table as a CSV folder with a header row, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Export a table as a new CSV folder with a header row."""
+    df.write.option("header", True).csv(path)
+
+
+def export_csv(df: DataFrame, name: str, warehouse: str | None = None) -> str:
+    """Export ``df`` as a new build of ``name`` under the warehouse's ``csv`` folder; returns its path."""
+    path = new_build(df.sparkSession, os.path.join("csv", name), warehouse)
+    write_csv(df, path)
+    return path
 
 
 def write_clustered(df: DataFrame, path: str, period: str, keys: list[str]) -> None:
@@ -44,14 +65,13 @@ def write_clustered(df: DataFrame, path: str, period: str, keys: list[str]) -> N
 
     Rows of one period are range-partitioned over several files instead of one
     task per period, so a large year still spreads over many writers; within a
-    file rows are sorted by ``keys`` for fast lookup by zone.  The whole folder is
-    replaced.
+    file rows are sorted by ``keys`` for fast lookup by zone.  ``path`` must
+    not exist yet.
     """
     n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
     (df.repartitionByRange(n, F.col(period), *[F.col(k) for k in keys])
        .sortWithinPartitions(period, *keys)
-       .write.mode("overwrite").option("partitionOverwriteMode", "static")
-       .partitionBy(period).parquet(path))
+       .write.partitionBy(period).parquet(path))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -3,40 +3,41 @@
 Deliveries are files of wide reading rows landing in a folder.  Each
 micro-batch (``foreachBatch``) does three things:
 
-1. merges the new rows into the stored *current readings* of the months they
-   touch: the latest delivery per reading key is an associative choice, so
-   ``current(stored ∪ new)`` equals the current readings of everything seen;
-2. recomputes the zone-month NO2 means of just those months from the stored
-   current readings;
-3. replaces those months in the stored zone-month table.
-
-Progress is kept in the stream's checkpoint folder.  A batch replayed after a
-stop recomputes the same months from the same inputs and overwrites them with
-the same rows, so a restart neither loses nor double-counts a delivery.  No
-arrival is dropped for lateness: a late or corrected delivery simply touches
-its month again.
+1. merges the new rows with the stored *current readings* of the months they touch: the
+   latest delivery per reading key is an associative choice, so ``current(stored ∪ new)``
+   equals the current readings of everything seen;
+2. recomputes the zone-month NO2 means of just those months;
+3. records both results as a new version in one short commit row.
+
+Every batch writes to new folders and reads only what earlier batches committed.  A batch
+that is stopped midway, or replayed after a restart, therefore finds the state it started
+from, and neither loses nor double-counts a delivery.  No arrival is dropped for lateness:
+a late or corrected delivery simply touches its month again.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.readings import current_readings
 from ..plans.air import air_quality_monthly
 
 MONTH = ["ano", "mes"]
+_COMMIT = "epoch long, months array<string>, current string, zone_month string"
 
 
 class AirQualityStream:
     """Incremental zone-month NO2 table fed by delivery files.
 
     ``stations``: active stations (as built by the station job), static.
-    ``state_dir``: folder holding ``current`` (latest readings, partitioned by
-    month), ``zone_month`` (the maintained result) and per-batch staging data.
+    ``state_dir``: folder holding ``current`` (latest readings of the months each batch
+    touched), ``zone_month`` (the maintained result, a version a batch) and ``commits``.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, schema: T.StructType, stations: DataFrame,
@@ -49,38 +50,45 @@ class AirQualityStream:
         self.checkpoint_location = checkpoint_location
         self.years = tuple(years)
         self.files_per_batch = files_per_batch
-        self.current_path = os.path.join(state_dir, "current")
-        self.zone_path = os.path.join(state_dir, "zone_month")
+        self.commits_path = os.path.join(state_dir, "commits")
 
-    def _read_or_empty(self, path: str, schema: T.StructType) -> DataFrame:
+    def _commits(self, before: int | None = None) -> list:
+        """Committed versions in order, of a replayed batch the later one; one short row a batch."""
         try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            rows = self.spark.read.schema(_COMMIT).json(self.commits_path).collect()
+        except AnalysisException:  # nothing was committed yet
+            return []
+        by_epoch = {r["epoch"]: r for r in sorted(rows, key=lambda r: r["current"])}
+        return [by_epoch[e] for e in sorted(by_epoch) if before is None or e < before]
 
-    def _staging(self, epoch_id: int, label: str) -> str:
-        return os.path.join(self.state_dir, "staging", f"epoch={epoch_id}", label)
+    def _write(self, df: DataFrame, table: str, epoch_id: int) -> str:
+        path = os.path.join(self.state_dir, table, f"{epoch_id:012d}-{time.time_ns():020d}")
+        df.write.parquet(path)
+        return path
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Merge one micro-batch of delivery rows and refresh the months it touches."""
-        months = batch.select(*MONTH).distinct()
-        if not months.take(1):
+        month = F.concat_ws("-", *MONTH)
+        months = [r[0] for r in batch.select(month).distinct().collect()]
+        if not months:
             return
-        stored = self._read_or_empty(self.current_path, self.schema)
-        touched = stored.join(months, MONTH, "left_semi").select(*self.schema.names)
-        merged = current_readings(touched.unionByName(batch.select(*self.schema.names)))
-        stage_current = self._staging(epoch_id, "current")
-        merged.write.mode("overwrite").parquet(stage_current)
-        fresh = self.spark.read.parquet(stage_current)
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*MONTH).parquet(self.current_path))
-
-        zone_new = air_quality_monthly(fresh, self.stations, years=self.years).drop("fecha_pipeline")
-        zone_old = self._read_or_empty(self.zone_path, zone_new.schema)
-        kept = zone_old.join(months, MONTH, "left_anti")
-        stage_zone = self._staging(epoch_id, "zone_month")
-        kept.unionByName(zone_new).write.mode("overwrite").parquet(stage_zone)
-        self.spark.read.parquet(stage_zone).write.mode("overwrite").parquet(self.zone_path)
+        commits = self._commits(before=epoch_id)
+        holder = {m: commit["current"] for commit in commits for m in commit["months"]}
+        merged = batch.select(*self.schema.names)
+        for path in sorted({holder[m] for m in months if m in holder}):
+            wanted = [m for m in months if holder.get(m) == path]
+            stored = self.spark.read.schema(self.schema).parquet(path)
+            merged = merged.unionByName(stored.where(month.isin(wanted)))
+        current = self._write(current_readings(merged), "current", epoch_id)
+        fresh = self.spark.read.schema(self.schema).parquet(current)
+
+        zones = air_quality_monthly(fresh, self.stations, years=self.years).drop("fecha_pipeline")
+        if commits:
+            kept = self.spark.read.parquet(commits[-1]["zone_month"]).where(~month.isin(months))
+            zones = kept.unionByName(zones)
+        zone_month = self._write(zones, "zone_month", epoch_id)
+        commit = self.spark.createDataFrame([(epoch_id, months, current, zone_month)], _COMMIT)
+        commit.coalesce(1).write.mode("append").json(self.commits_path)
 
     def start(self, available_now: bool = True):
         """Start the stream; with ``available_now`` it stops once every file is processed."""
@@ -93,4 +101,4 @@ class AirQualityStream:
 
     def result(self) -> DataFrame:
         """The maintained zone-month table."""
-        return self.spark.read.parquet(self.zone_path)
+        return self.spark.read.parquet(self._commits()[-1]["zone_month"])
