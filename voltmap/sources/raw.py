@@ -10,6 +10,7 @@ decimal commas), typed where the export is clean.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +40,28 @@ BRONZE_SCHEMAS = {
         + [T.StructField(f"d{d:02d}", T.DoubleType()) for d in range(1, 32)]
         + [T.StructField(f"v{d:02d}", T.StringType()) for d in range(1, 32)]
         + [T.StructField("loaded_at", T.TimestampType())]),
+    "charging_sites": T.StructType(
+        [T.StructField("id", T.LongType())]
+        + [T.StructField(n, T.StringType()) for n in ("id_punto", "operador", "distrito", "barrio", "cod_bar",
+                                                      "ubicacion", "emplazamiento")]
+        + [T.StructField("no_equipos", T.IntegerType())]
+        + [T.StructField(n, T.StringType()) for n in ("caracteristicas_equipo", "horario")]),
+    "air_stations": T.StructType(
+        [T.StructField("estacion", T.LongType())]
+        + [T.StructField(n, T.StringType()) for n in ("situacion", "nombre_estacion", "lat", "lon", "cod_dis", "cod_bar",
+                                                      "nombre_barrio", "nombre_distrito", "fecha_extraccion")]),
 }
 
 #: Field separator of each CSV export.
-SEPARATORS = {"zones": ";", "zone_areas": ";", "belt_weights": ",", "air_daily": ";"}
+SEPARATORS = {"zones": ";", "zone_areas": ";", "belt_weights": ",", "air_daily": ";",
+              "charging_sites": ";", "air_stations": ";"}
+
+
+def child_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Files and folders directly under ``folder``, in order of name, on any storage Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(status.getPath()) for status in storage.listStatus(path))
 
 
 def clean_header(name: str) -> str:
@@ -88,25 +107,17 @@ def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     Expects ``<name>/`` CSV folders for the CSV exports, one folder per registry
     snapshot under ``vehicle_registry/`` and ``reports/<report name>/`` text
     grids; returns one DataFrame per table, with the snapshots stacked as
-    ``vehicle_registry`` and the report grids as ``report_rows``.
+    ``vehicle_registry`` and the report grids as ``report_rows``.  Fails when an export
+    is missing.
     """
-    out = {}
-    for name, schema in BRONZE_SCHEMAS.items():
-        path = os.path.join(folder, name)
-        if os.path.exists(path):
-            out[name] = scan_csv(spark, path, SEPARATORS[name], schema)
-    registry_dir = os.path.join(folder, "vehicle_registry")
-    if os.path.isdir(registry_dir):
-        years = sorted(os.listdir(registry_dir))
-        out["vehicle_registry"] = read_registry_snapshots(spark, [os.path.join(registry_dir, y) for y in years])
-    reports_dir = os.path.join(folder, "reports")
-    if os.path.isdir(reports_dir):
-        grids = [read_grid_text(spark, os.path.join(reports_dir, r), report_name=r)
-                 for r in sorted(os.listdir(reports_dir))]
-        stacked = grids[0]
-        for g in grids[1:]:
-            stacked = stacked.unionByName(g)
-        out["report_rows"] = stacked
+    found = {os.path.basename(path): path for path in child_paths(spark, folder)}
+    if missing := {*BRONZE_SCHEMAS, "vehicle_registry", "reports"} - set(found):
+        raise FileNotFoundError(f"{folder} lacks the exports {sorted(missing)}")
+    out = {name: scan_csv(spark, found[name], SEPARATORS[name], schema) for name, schema in BRONZE_SCHEMAS.items()}
+    out["vehicle_registry"] = read_registry_snapshots(spark, child_paths(spark, found["vehicle_registry"]))
+    grids = [read_grid_text(spark, path, report_name=os.path.basename(path))
+             for path in child_paths(spark, found["reports"])]
+    out["report_rows"] = reduce(DataFrame.unionByName, grids)
     return out
 
 
