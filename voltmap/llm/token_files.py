@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -43,16 +42,17 @@ class WaveletMatrix:
         width = (len(ids) // _BLOCK + 1) * _BLOCK // 8
         planes = np.zeros((levels, width), np.uint8)
         zeros = np.zeros(levels, np.int64)
+        size = len(ids)
         for level in range(levels):
-            bits = (ids >> (levels - 1 - level) & 1).astype(bool)
-            packed = np.packbits(bits, bitorder="little")
+            packed = np.packbits(ids & ids.dtype.type(1 << levels - 1 - level), bitorder="little")
             planes[level, :len(packed)] = packed
-            low = ids[~bits]
+            low, high = (pa.array(ids).filter(pa.Array.from_buffers(pa.bool_(), size, [None, pa.py_buffer(mask)])).to_numpy()
+                         for mask in (~packed, packed))
             zeros[level] = len(low)
-            ids = np.concatenate([low, ids[bits]])
+            ids = np.concatenate([low, high])
         ones = np.bitwise_count(planes.view("<u8")).reshape(levels, -1, _BLOCK // 64).sum(2, np.int64)
         counts = (np.cumsum(ones, axis=1) - ones).astype("<u4")
-        return cls(int(len(bits)), zeros, planes, counts)
+        return cls(size, zeros, planes, counts)
 
     def _bit(self, level: int, at: int) -> int:
         return int(self.planes[level, at >> 3]) >> (at & 7) & 1
@@ -144,14 +144,23 @@ def _encoder(tokenizer_path: str) -> tuple[PieceEncoder, int]:
         raise ValueError("only byte-level tokenizers without a normalizer are supported")
     tokenize, split = tokenizer.model.tokenize, regex.compile(SPLIT_PATTERN).findall
     shown = byte_characters()
+    id_bytes = [number.to_bytes(4, "little") for number in range(tokenizer.get_vocab_size())]
     known = Memory(300_000)
 
+    def word_ids(word: str) -> bytes:
+        return b"".join([id_bytes[token.id] for token in tokenize(word.encode().decode("latin-1").translate(shown))])
+
     def encode(pieces: list[str]) -> list[bytes]:
-        words = list(map(split, pieces))
-        for word in known.missing(set(chain.from_iterable(words))):
-            tokens = tokenize(word.encode().decode("latin-1").translate(shown))
-            known[word] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
-        return [known[each[0]] if len(each) == 1 else b"".join([known[word] for word in each]) for each in words]
+        out = []
+        for piece in pieces:
+            if piece[:1] == " " and piece[1:].isalpha():  # a single word, which the caller remembers
+                out.append(word_ids(piece))
+                continue
+            words = split(piece)
+            for word in known.missing(words):
+                known[word] = word_ids(word)
+            out.append(b"".join([known[word] for word in words]))
+        return out
 
     return PieceEncoder(encode, max_pieces=600_000, max_chars=4_000_000), int(tokenizer.get_vocab_size() - 1).bit_length()
 
