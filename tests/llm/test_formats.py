@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 import zlib
 
@@ -43,6 +44,19 @@ def test_token_files_round_trip(spark, docs, rows, no_docs, tokenizers):
             assert (r.n_tokens, r.ids_crc32) == (len(want), zlib.crc32(want.tobytes()))
 
 
+def test_token_encoder_on_any_white_space(tokenizers):
+    from tokenizers import Tokenizer
+
+    file = f"{tokenizers}/byte_bpe_50k.json"
+    library, rng = Tokenizer.from_file(file), random.Random(8)
+    library.encode_special_tokens = True
+    parts = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "ab", "It's", "42", "é", "文", "...", "<|endoftext|>", "\x00"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    got = token_files._encoder(file)[0].encode(texts)
+    for text, ids in zip(texts, got, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_wavelet_matrix_searches():
     ids = np.random.default_rng(7).integers(0, 40, 3000)
     matrix = token_files.WaveletMatrix.build(ids, 6)
