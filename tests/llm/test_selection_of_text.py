@@ -124,9 +124,11 @@ def test_components_of_chains_and_stars(spark):
     assert len({names[i] for i in range(41)}) == 1 == len({names[i] for i in range(100, 160)}) and names[0] != names[100]
 
 
-def test_mix_meets_targets(docs, no_docs):
+def test_mix_meets_targets(docs, rows, no_docs):
     assert source_mixing.share_out([100, 100, 100]) == [200.0, 500 / 3, 250 / 3]
     assert source_mixing.share_out([0, 0]) == [0.0, 0.0]
+    sizes = {r.doc_id: r["size"] for r in source_mixing.copies_taken(docs).collect() if r.doc_id is not None}
+    assert sizes == {row[0]: len(re.findall(r"[^\x20\x09-\x0D]+", row[1] or "")) for row in rows if row[0] is not None}
     rows = source_mixing.copies_taken(docs.where("size(split(text, ' ')) < 1000")).collect()
     for source in {r.source for r in rows}:
         mine = [r for r in rows if r.source == source]

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 
-#: Words are runs of anything but the six ASCII white-space characters.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 
 def fresh_name(df: DataFrame, base: str) -> str:
     """A column name starting with ``base`` that ``df`` does not have yet (case ignored)."""

@@ -12,10 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .frames import WORD_PATTERN, fresh_name, stored, uniform
+from .frames import fresh_name, stored, uniform
+
+_SPACES = b"\t\n\v\f\r "
+#: ASCII without its letters; bytes beyond ASCII count as letters.
+_NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 
 
 @dataclass(frozen=True)
@@ -34,10 +39,6 @@ class Mix:
     seed: int = 5
 
 
-def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-
-
 def share_out(sizes: Sequence[int], mix: Mix = Mix()) -> list[float]:
     """The target of each source: the budget by weight, the excess over any limit shared again."""
     weights = [mix.weights[i % len(mix.weights)] for i in range(len(sizes))]
@@ -54,14 +55,22 @@ def share_out(sizes: Sequence[int], mix: Mix = Mix()) -> list[float]:
     return targets
 
 
-def quality_weight(text: Column) -> Column:
-    """A document's weight within its source: the share of letters among its visible characters.
+def text_measures(text: Column) -> Column:
+    """A struct for each whole text: its size in words, and its quality weight within its source.
 
-    Text full of signs and digits is drawn later than prose.
+    The weight is the share of letters among visible bytes, so text full of signs and
+    digits is drawn later than prose.  A missing text has no words.
     """
-    visible = F.length(F.regexp_replace(text, r"[\x09-\x0D\x20]", ""))
-    letters = F.length(F.regexp_replace(text, r"[\x00-\x40\x5B-\x60\x7B-\x7F]", ""))
-    return F.greatest(F.coalesce(letters / F.greatest(visible, F.lit(1)), F.lit(0.0)), F.lit(0.01))
+
+    @F.pandas_udf("size long, weight double")
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for data in ((text or "").encode() for text in texts):
+            visible, letters = len(data.translate(None, _SPACES)), len(data.translate(None, _NOT_LETTERS))
+            rows.append((len(data.split()), max(letters / max(visible, 1), 0.01)))
+        return pd.DataFrame(rows, columns=["size", "weight"])
+
+    return measure(text)
 
 
 def draw_key(doc_id: Column, size: Column, weight: Column, mix: Mix) -> Column:
@@ -116,8 +125,7 @@ def plan_sources(sized: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 def measured(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """doc_id, source, size in words and draw key of every row, stored."""
-    text = F.col("text")
-    sized = docs.select("doc_id", "source", word_count(text).alias("size"), quality_weight(text).alias("weight"))
+    sized = docs.select("doc_id", "source", text_measures(F.col("text")).alias("found")).select("doc_id", "source", "found.*")
     return stored(sized.select("doc_id", "source", "size", draw_key(
         F.col("doc_id"), F.col("size"), F.col("weight"), mix).alias("key")), "sizes")
 
@@ -141,8 +149,8 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     plan = plan_sources(measured(docs, mix), mix)
     names = {c: fresh_name(docs, f"mix_{c}") for c in ("of_source", "rounds", "last_key")}
     plan = plan.select(*[F.col(c).alias(name) for c, name in names.items()])
-    size, weight = word_count(docs["text"]), quality_weight(docs["text"])
-    sampled = draw_key(docs["doc_id"], size, weight, mix) <= F.col(names["last_key"])
+    found = text_measures(docs["text"])
+    sampled = draw_key(docs["doc_id"], found["size"], found["weight"], mix) <= F.col(names["last_key"])
     copies = (F.col(names["rounds"]) + sampled.cast("long")).cast("int")
     copy = fresh_name(docs, "mix_copy")
     return (docs.join(F.broadcast(plan), docs["source"].eqNullSafe(F.col(names["of_source"])))
