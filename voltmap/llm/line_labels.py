@@ -110,22 +110,26 @@ def _sum_out(x: np.ndarray, axis: int) -> np.ndarray:
 
 def train(examples: list[tuple[np.ndarray, int]], steps: int) -> LineField:
     """Fit the field by gradient ascent on the likelihood of documents whose lines share one label."""
-    width, longest = examples[0][0].shape[1], max(len(m) for m, _ in examples)
+    examples = sorted(examples, key=lambda e: -len(e[0]))
+    width, longest = examples[0][0].shape[1], len(examples[0][0])
     x, real = np.zeros((len(examples), longest, width)), np.zeros((len(examples), longest), bool)
     for i, (measures, _) in enumerate(examples):
         x[i, :len(measures)], real[i, :len(measures)] = measures, True
     label = np.array([y for _, y in examples])
+    reach = real.sum(0).tolist()  # documents with a line at each place; they come first
     # Both classes, and long and short documents, count alike.
     share = 1 / real.sum(1) / np.maximum(np.bincount(label, minlength=2), 1)[label]
     states, moves = np.zeros((2, width)), np.zeros((2, 2))
     speed = [np.zeros_like(states), np.zeros_like(moves)]
     for _ in range(steps):
         score = x @ states.T
-        forward, backward = score.copy(), np.zeros_like(score)
+        forward, backward = np.where(real[..., None], score, -np.inf), np.zeros_like(score)
         for t in range(1, longest):
-            forward[:, t] += _sum_out(forward[:, t - 1, :, None] + moves, 1)
-            step = _sum_out(moves + (score[:, -t] + backward[:, -t])[:, None, :], 2)
-            backward[:, -t - 1] = np.where(real[:, -t, None], step, 0)
+            n = reach[t]
+            forward[:n, t] += _sum_out(forward[:n, t - 1, :, None] + moves, 1)
+        for t in range(longest - 1, 0, -1):
+            n = reach[t]
+            backward[:n, t - 1] = _sum_out(moves + (score[:n, t] + backward[:n, t])[:, None, :], 2)
         ends = forward[np.arange(len(x)), real.sum(1) - 1]
         total = _sum_out(ends, 1)
         belief = np.exp(forward + backward - total[:, None, None]) * real[..., None]
