@@ -20,8 +20,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are short, repetitive or mostly boilerplate lines."""
-    return line_labels.keep_content(docs, spark.read.parquet(table_path(folder, "labels")))
+    """Drop documents that are short, repetitive or mostly boilerplate lines.
+
+    Boilerplate is learned from all raw documents, as few labelled bad ones are left in ``docs``.
+    """
+    return line_labels.keep_content(docs, spark.read.parquet(table_path(folder, "labels")),
+                                    examples=spark.read.parquet(table_path(folder, "documents")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

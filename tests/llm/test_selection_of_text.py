@@ -9,6 +9,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from voltmap.llm import line_labels, near_duplicates, resampling, source_mixing
 from voltmap.llm.components import connected_components
 from voltmap.llm.selection import kth_largest
@@ -46,6 +47,14 @@ def test_line_rules(docs, labels, no_docs):
     assert out.columns == docs.columns and line_labels.keep_content(no_docs, labels).count() == 0
 
 
+def test_line_rules_after_bad_examples_are_gone(spark, docs, labels, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    left = docs.where("doc_id < 60 OR doc_id < 90 AND doc_id % 3 = 0")  # no labelled junk
+    kept = {r.doc_id for r in corpus_pipeline.keep_content(spark, left, str(tmp_path)).collect()}
+    assert kept == set(range(60))
+
+
 def test_repeated_words_against_brute_force():
     rng = random.Random(4)
     for _ in range(300):

@@ -219,8 +219,13 @@ def verdict(text: Column, field: LineField, rules: Rules = Rules()) -> Column:
     return judge(text)
 
 
-def keep_content(docs: DataFrame, labels: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows of ``docs`` that pass, with their own columns only."""
+def keep_content(docs: DataFrame, labels: DataFrame, rules: Rules = Rules(),
+                 examples: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` that pass, with their own columns only.
+
+    ``examples`` has the labelled documents if ``docs`` no longer has them all: where an
+    earlier selection took the bad ones out, nothing would show what boilerplate is.
+    """
     found = fresh_name(docs, "line_verdict")
-    field = fit(docs, labels, rules)
+    field = fit(docs if examples is None else examples, labels, rules)
     return docs.withColumn(found, verdict(docs["text"], field, rules)).where(F.col(found)["kept"]).drop(found)
