@@ -124,3 +124,20 @@ def test_term_fingerprints(docs, no_docs):
     near = found.select(term_fingerprints.likeness(F.col("fingerprint"), F.lit(prints[0]), band).alias("x"), "doc_id").collect()
     assert all(0 <= r.x <= 1 for r in near) and next(r.x for r in near if r.doc_id == 91) > 0.5
     assert term_fingerprints.build_lexicon(no_docs).count() == 0
+
+
+def test_one_word_edits_of_short_texts_stay_alike(spark):
+    # Made-up words; each text has 12 of 3,000, so many have no word of the lexicon.
+    rng = random.Random(8)
+    texts = [[f"w{rng.randrange(3000)}" for _ in range(12)] for _ in range(1500)]
+    edited = [[*words[:5], f"w{rng.randrange(3000)}", *words[6:]] for words in texts]
+    rows = [(i, v, " ".join(words)) for v, side in enumerate((texts, edited)) for i, words in enumerate(side)]
+    both = spark.createDataFrame(rows, "doc_id long, version int, text string")
+    lexicon = term_fingerprints.build_lexicon(both.where("version = 0"))
+    found = term_fingerprints.fingerprint_texts(both, ["doc_id", "version"], lexicon)
+    prints = found.groupBy("doc_id").pivot("version", [0, 1]).agg(F.first("fingerprint"))
+    other = prints.select((F.col("doc_id") + 1).alias("doc_id"), F.col("0").alias("other"))
+    alike = prints.join(other, "doc_id").select(
+        term_fingerprints.likeness(F.col("0"), F.col("1")).alias("edited"),
+        term_fingerprints.likeness(F.col("0"), F.col("other")).alias("other")).collect()
+    assert min(r.edited for r in alike) >= 0.5 and max(r.other for r in alike) < 0.5

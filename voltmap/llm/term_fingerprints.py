@@ -4,6 +4,10 @@ Terms that nearly every document has say little, and so do terms that almost non
 The lexicon keeps terms within a band of document frequency.  Each of several random
 subsets of the lexicon gives one part of a fingerprint: the hash of the document's
 sorted distinct terms in that subset.  A small edit changes few of the parts.
+
+Dense subsets serve short texts and sparse ones long texts.  As a short text may have no
+term of the lexicon at all, or lose its only one to an edit, a few more parts deal out
+all of a document's terms, whatever their frequency.
 """
 
 from __future__ import annotations
@@ -23,15 +27,20 @@ class Band:
 
     At most (mean distinct terms of a document) / ``low`` terms can be in that many
     documents, so the lexicon stays as small however large the corpus is.  A term is in
-    each of ``subsets`` subsets (up to 30) with probability 1 in ``rarity``.
+    each of ``subsets`` subsets (up to 30) with a probability of 1 in 2, 4, 8 and so on up
+    to ``rarity``, in turns.  Each of a document's terms is in one of ``plain`` further parts.
     """
 
     low: float = 0.001
     high: float = 0.003
     subsets: int = 16
-    rarity: int = 32
+    rarity: int = 64
+    plain: int = 8
     seed: int = 11
 
+    def rarity_of(self, subset: int) -> int:
+        return 2 << subset % max(1, self.rarity.bit_length() - 1)
+
 
 def _terms(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), _NOT_A_TERM)
@@ -44,7 +53,7 @@ def build_lexicon(docs: DataFrame, band: Band = Band()) -> DataFrame:
     is left out: it can't match anything.
     """
     documents = docs.count()
-    bits = [F.when(F.pmod(F.xxhash64("term", F.lit(band.seed + k)), F.lit(band.rarity)) == 0, F.lit(1 << k))
+    bits = [F.when(F.pmod(F.xxhash64("term", F.lit(band.seed + k)), F.lit(band.rarity_of(k))) == 0, F.lit(1 << k))
             .otherwise(F.lit(0)) for k in range(band.subsets)]
     member = bits[0]
     for bit in bits[1:]:
@@ -60,18 +69,22 @@ def fingerprint_texts(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame,
     """Columns ``keys`` and fingerprint, one row for each row of ``texts`` (text and ``keys``).
 
     ``keys`` must tell the rows apart.  If ``texts`` is already dealt out by one of them,
-    nothing is shuffled.  A fingerprint is ``subsets`` parts of 8 hex digits; a part
-    without terms is all zeros.  If all parts are, as for a short, empty or missing text,
-    the hash of the whole text takes their place, so that equal texts still match.
+    nothing is shuffled.  A fingerprint is ``subsets`` and ``plain`` parts of 8 hex digits;
+    a part without terms is all zeros.  For a text without any term, the hash of the whole
+    text takes the place of the plain parts, so that equal texts still match.
     """
-    whole = "whole_text_hash"
-    # The extra word keeps texts without lexicon terms in the join; it is in no subset.
-    words = F.explode(F.concat(_terms(F.col("text")), F.array(F.lit(""))))
-    rows = texts.select(*keys, F.xxhash64(F.coalesce("text", F.lit(""))).alias(whole), words.alias("word"))
+    split = texts.select(*keys, _terms(F.col("text")).alias("words"),
+                         F.xxhash64(F.coalesce("text", F.lit(""))).alias("whole_text_hash"))
+    # The extra word brings the plain parts, and keeps texts without lexicon terms in the
+    # join; it is in no subset.  No term begins with a space.
+    extra = F.concat(F.lit(" "), _plain_parts(F.col("words"), F.col("whole_text_hash"), band))
+    rows = split.select(*keys, F.explode(F.concat("words", F.array(extra))).alias("word"))
+    is_extra = F.col("word").startswith(" ")
     ends = lexicon.unionAll(lexicon.sparkSession.range(1).select(
-        F.xxhash64(F.lit("")).alias("term"), F.lit(0).cast("long").alias("code")))
-    found = (rows.join(F.broadcast(ends), F.xxhash64("word") == F.col("term"))
-             .groupBy(*keys, whole).agg(F.array_sort(F.collect_set("code")).alias("codes")))
+        F.xxhash64(F.lit(" ")).alias("term"), F.lit(0).cast("long").alias("code")))
+    found = (rows.join(F.broadcast(ends), F.xxhash64(F.when(is_extra, " ").otherwise(F.col("word"))) == F.col("term"))
+             .groupBy(*keys).agg(F.array_sort(F.collect_set("code")).alias("codes"),
+                                 F.max(F.when(is_extra, F.substring("word", 2, 8 * band.plain))).alias("plain_parts")))
     # Only terms of some subset matter below.
     found = found.withColumn("codes", F.filter("codes", lambda c: c.bitwiseAND(F.lit((1 << band.subsets) - 1)) != 0))
 
@@ -79,9 +92,23 @@ def fingerprint_texts(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame,
         inside = F.filter("codes", lambda c: c.bitwiseAND(F.lit(1 << k)) != 0)
         return F.when(F.size(inside) == 0, F.lit("00000000")).otherwise(F.substring(_hex(F.xxhash64(inside)), 9, 8))
 
-    parts = F.concat(*[part(k) for k in range(band.subsets)])
-    return found.select(*keys, F.when(F.size("codes") == 0, F.repeat(_hex(F.col(whole)), band.subsets // 2))
-                        .otherwise(parts).alias("fingerprint"))
+    return found.select(*keys, F.concat(*[part(k) for k in range(band.subsets)], "plain_parts").alias("fingerprint"))
+
+
+def _plain_parts(words: Column, whole: Column, band: Band) -> Column:
+    """All distinct ``words`` dealt out by hash, each part hashed; without words, ``whole`` again and again."""
+    hashes = F.sort_array(F.transform(F.array_distinct(F.array_remove(words, "")), lambda w: F.xxhash64(w)))
+
+    def part(all_hashes: Column, k: int) -> Column:
+        inside = F.filter(all_hashes, lambda h: F.pmod(h, F.lit(band.plain)) == k)
+        return F.when(F.size(inside) == 0, F.lit("00000000")).otherwise(F.substring(_hex(F.xxhash64(inside)), 9, 8))
+
+    def parts(all_hashes: Column) -> Column:
+        return F.when(F.size(all_hashes) == 0, F.repeat(_hex(whole), (band.plain + 1) // 2)).otherwise(
+            F.concat(*[part(all_hashes, k) for k in range(band.plain)]))
+
+    # Through an array of one element, so that the hashes are computed once and not for each part.
+    return F.transform(F.array(hashes), parts)[0]
 
 
 def _hex(number: Column) -> Column:
@@ -89,9 +116,17 @@ def _hex(number: Column) -> Column:
 
 
 def likeness(a: Column, b: Column, band: Band = Band()) -> Column:
-    """Share of equal parts among those that either fingerprint has terms for, 0 to 1."""
-    pairs = [(F.substring(a, 8 * k + 1, 8), F.substring(b, 8 * k + 1, 8)) for k in range(band.subsets)]
+    """Share of equal parts among those that either fingerprint has terms for, 0 to 1.
+
+    Taken over the subsets and over the plain parts; the larger share counts.
+    """
     empty = F.lit("00000000")
-    same = sum(((x == y) & (x != empty)).cast("int") for x, y in pairs)
-    used = sum(((x != empty) | (y != empty)).cast("int") for x, y in pairs)
-    return F.when(a == b, F.lit(1.0)).when(used == 0, F.lit(0.0)).otherwise(same / used)
+
+    def share(places: range) -> Column:
+        pairs = [(F.substring(a, 8 * k + 1, 8), F.substring(b, 8 * k + 1, 8)) for k in places]
+        same = sum(((x == y) & (x != empty)).cast("int") for x, y in pairs)
+        used = sum(((x != empty) | (y != empty)).cast("int") for x, y in pairs)
+        return F.when(used == 0, F.lit(0.0)).otherwise(same / used)
+
+    return F.when(a == b, F.lit(1.0)).otherwise(
+        F.greatest(share(range(band.subsets)), share(range(band.subsets, band.subsets + band.plain))))
