@@ -97,6 +97,14 @@ def test_fingerprints_and_groups(docs, rows, no_docs):
     assert near_duplicates.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_different_texts_that_share_an_id_all_stay(spark, docs):
+    texts = [r.text for r in docs.where("doc_id < 4").orderBy("doc_id").dropDuplicates(["doc_id"]).collect()]
+    # The copy of the first text has the id of the second; the last two share one.
+    rows = [(1, texts[0]), (5, texts[0]), (5, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted({rows[0], *rows[2:]})
+
+
 def test_every_link_within_four_bits_is_found(spark):
     rng = random.Random(6)
     prints = {rng.getrandbits(64) for _ in range(40)}

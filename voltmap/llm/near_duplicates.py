@@ -196,14 +196,14 @@ def linked_prints(prints: DataFrame, settings: Settings = Settings()) -> DataFra
 
 
 def _grouped(docs: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Rows (doc_id, print) of all documents, and (print, component, component_id) of all fingerprints."""
+    """Rows (doc_id, print) of all documents, and (print, first_id, component, component_id) of all fingerprints."""
     found = stored(docs.select("doc_id", fingerprint(docs["text"], settings).alias("print")), "prints")
     distinct = stored(found.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
     nodes = connected_components(linked_prints(distinct, settings))
     named = stored(distinct.join(nodes, distinct["print"] == nodes["node"], "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component")), "components")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return found, named.join(smallest, "component").select("print", "component", "component_id")
+    return found, named.join(smallest, "component").select("print", "first_id", "component", "component_id")
 
 
 def group_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -222,19 +222,24 @@ def group_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> D
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row of ``docs`` for each group: that with the smallest doc_id, with its own columns only.
 
-    Of rows that repeat this doc_id one stays, whichever Spark meets first.  A group in
-    which no row has a doc_id keeps one of its rows.
+    Of the group's rows that repeat this doc_id one stays; different texts that share a
+    doc_id but not a group all stay.  A group in which no row has a doc_id keeps one of
+    its rows.
     """
     found, groups = _grouped(docs, settings)
     lead, key = fresh_name(docs, "lead_id"), fresh_name(docs, "group_key")
-    leads = stored(groups.where("component_id IS NOT NULL").select(F.col("component_id").alias(lead)).distinct()
+    # One doc_id and fingerprint for each group.
+    leads = stored(groups.where("first_id = component_id").groupBy("component", F.col("component_id").alias(lead))
+                   .agg(F.min("print").alias(key))
                    .join(found.groupBy("doc_id").count(), F.col(lead) == F.col("doc_id"))
-                   .select(lead, "count"), "leads")
-    once, repeated = leads.where("count = 1").select(lead), leads.where("count > 1").select(lead)
+                   .select(lead, key, "count"), "leads")
+    once, repeated = leads.where("count = 1").select(lead), leads.where("count > 1").select(lead, key)
     kept = docs.join(once, docs["doc_id"] == F.col(lead), "left_semi")
     if not repeated.isEmpty():
-        kept = kept.unionByName(docs.join(repeated, docs["doc_id"] == F.col(lead), "left_semi")
-                                .dropDuplicates(["doc_id"]))
+        rows = docs.join(repeated, docs["doc_id"] == F.col(lead), "left_semi")
+        rows = rows.withColumn(key, fingerprint(rows["text"], settings))
+        same = (rows["doc_id"] == repeated[lead]) & (rows[key] == repeated[key])
+        kept = kept.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key))
     nameless = groups.where("component_id IS NULL").select(F.col("print").alias(lead), F.col("component").alias(key))
     if not nameless.isEmpty():
         rows = docs.where(docs["doc_id"].isNull())
