@@ -105,6 +105,12 @@ def test_urls(spark):
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_copies_of_a_url_count_once_in_training(spark):
+    urls = [(f"http://a{i}.com/", f"a{i}.com", "/", "block" if i % 2 else "allow") for i in range(20)]
+    labelled = spark.createDataFrame(urls * 30, "url string, host string, path string, verdict string")
+    assert url_filter.UrlModel(labelled, url_filter.Settings(max_labelled=20, trees=1)).usual == 0.5
+
+
 def test_shard_table_is_even_and_stable(docs):
     names = [f"n{i}" for i in range(10)]
     table, fewer = shard_table.fill_table(names, 1009), shard_table.fill_table(names[:-1], 1009)

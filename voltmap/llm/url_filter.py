@@ -93,13 +93,13 @@ class UrlModel:
     """Boosted trees with the suffix statistics they were trained on, or one verdict for all."""
 
     def __init__(self, labelled: DataFrame, settings: Settings = Settings()):
-        """``labelled`` has url, host, path and verdict (allow or block).
+        """``labelled`` has url, host, path and verdict (allow or block); repeated rows count once.
 
         With labels of one kind only, that verdict holds for all URLs; without any, allow.
         """
         order = F.xxhash64(F.lit(settings.seed), "url")
         sample = stored(labelled.select("url", "host", "path", (F.col("verdict") == "block").cast("double").alias("label"))
-                        .orderBy(order, "url").limit(settings.max_labelled), "labelled-urls")
+                        .distinct().orderBy(order, "url").limit(settings.max_labelled), "labelled-urls")
         rows = sample.select("host", "path", "label").toPandas()  # at most max_labelled
         self.usual = float(rows["label"].mean()) if len(rows) else 0.0
         totals: dict[str, list[float]] = {}
