@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from voltmap.llm import archive_captures, byte_pairs, shard_table, term_fingerprints, token_files, url_filter
+from voltmap.llm import archive_captures, byte_pairs, queries, shard_table, term_fingerprints, token_files, url_filter
 from voltmap.llm.url_filter import Rule
 
 
@@ -121,6 +121,16 @@ def test_shard_table_is_even_and_stable(docs):
     assert placed.count() == docs.count() and placed.groupBy("doc_id").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
 
 
+def test_shards_hold_whole_documents(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = queries.shard_placement(spark, str(tmp_path), 5)
+    files = placed.inputFiles()
+    assert files and all("/shard=shard-000" in f for f in files)
+    held = spark.read.parquet(*files).select("doc_id", "text")
+    assert held.exceptAll(docs.select("doc_id", "text")).count() == 0 and held.count() == docs.count() == placed.count()
+    assert placed.where("slot IS NULL OR shard IS NULL").count() == 0
+
+
 def test_term_fingerprints(docs, no_docs):
     band = term_fingerprints.Band(low=0.0, high=1.0, rarity=4)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")

@@ -71,9 +71,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, folder: str, shards: int = 256) -> DataFrame:
-    """The table slot and shard of every document."""
-    docs = _table(spark, folder, "documents").select("doc_id")
-    return shard_table.place(docs, ["doc_id"], [f"shard-{n:04d}" for n in range(shards)])
+    """Write all documents to shard folders; from the folders, each document's table slot and shard."""
+    path = scratch_path(spark, "shards")
+    placed = shard_table.place(_table(spark, folder, "documents"), ["doc_id"], [f"shard-{n:04d}" for n in range(shards)])
+    shard_table.write_shards(placed, path)
+    return spark.read.schema(placed.schema).parquet(path).select("doc_id", "slot", "shard")
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:

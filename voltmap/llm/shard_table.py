@@ -55,5 +55,8 @@ def place(rows: DataFrame, keys: Sequence[str], shards: Sequence[str], slots: in
 
 
 def write_shards(placed: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write placed rows to one folder a shard, a large shard as several files."""
-    placed.write.partitionBy("shard").option("maxRecordsPerFile", rows_per_file).parquet(path)
+    """Write placed rows to one folder a shard, a large shard as several files.
+
+    Rows of a shard are brought together first, or every task would write a file for each shard.
+    """
+    placed.hint("rebalance", "shard").write.partitionBy("shard").option("maxRecordsPerFile", rows_per_file).parquet(path)
