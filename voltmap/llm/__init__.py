@@ -15,4 +15,7 @@ docstring what it returns for missing, empty, repeated and very long input.
     url_filter          URL rules and boosted trees on lexical features
     shard_table         constant-time placement of keys on shards
     term_fingerprints   document fingerprints from a band of term frequencies
+    collocations        phrases whose words keep company, by sorted suffixes
+    decontamination     passages that documents share with benchmark items
+    whitening           embeddings along their main components, each with variance 1
 """

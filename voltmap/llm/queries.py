@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (byte_pairs, line_labels, near_duplicates, resampling, shard_table, source_mixing,
-               token_files, url_filter)
+from . import (byte_pairs, collocations, decontamination, line_labels, near_duplicates, resampling, shard_table,
+               source_mixing, token_files, url_filter, whitening)
 from .url_filter import Rule
 from ..session import scratch_path
 from ..sources.tables import table_path
@@ -83,3 +83,25 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
     return token_files.read_index(spark, path)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most, over all documents."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, how many lie in passages of benchmark items, and a digest of those items."""
+    found = decontamination.find_passages(_table(spark, folder, "documents").select("doc_id", "text"),
+                                          _table(spark, folder, "benchmark"))
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    names = F.array_sort(F.col("items").cast("array<string>"))
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(names, ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding's coordinates along the eight main components, each with variance 1."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
