@@ -45,19 +45,20 @@ def made_up():
     rng = random.Random(3)
     words = ["Zone", "á", "ß", "río", "the", "of", "x y", "\x1c", "A"] + [f"w{i}" for i in range(30)]
     rows = []
-    for i in range(400):
+    for i in range(200):
         text = "".join(rng.choices(words, [9] * 9 + [1] * 30)[0] + rng.choice([" ", " ", " ", "  ", "\t", ". ", "\n", ",", "!?"])
                        for _ in range(rng.randrange(60)))
+        text += " ".join(f"rare{i}x{j}" for j in range(20)) + "."  # more words than fit small numbers
         rows.append((rng.choice(["en", "en", "es", None]), text + (" of the Zone á ß río w1" if i % 3 else "")))
     return rows + [("en", None), (None, ""), ("fr", " . "), ("en", "a a a a a a a " * 40), rows[1]]
 
 
-@pytest.mark.parametrize("least, top, group_size", [(12, 50, 10**6), (5, 2000, 40)])
-def test_equals_counting_every_phrase(spark, made_up, least, top, group_size):
+@pytest.mark.parametrize("least, top, group_size, max_chars", [(12, 50, 10**6, 10**6), (5, 2000, 40, 5_000)])
+def test_equals_counting_every_phrase(spark, made_up, least, top, group_size, max_chars):
     docs = spark.createDataFrame([(*row, "x", 1) for row in made_up], "lang string, text string, phrase string, n int")
-    got = collocations.mine_collocations(docs, least, top, group_size, max_chars=5_000)
+    got = collocations.mine_collocations(docs, least, top, group_size, max_chars)
     expected = brute_force(made_up, least, top)
-    assert len(expected) > 100
+    assert len(expected) > 50
     assert sorted(map(tuple, got.collect())) == expected
 
 

@@ -47,7 +47,7 @@ _MAX_HEAVY = 1000
 
 def _gram_keys(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort keys of the suffixes at ``starts``: words one to three, words four and five; 0 is no word."""
-    columns = [ids[starts].astype(np.int64)]
+    columns = [ids[starts]]
     for k in range(1, LONGEST):
         columns.append(np.where(columns[-1] > 0, ids[starts + k], 0))
     return (columns[0] << 2 * _BITS | columns[1] << _BITS | columns[2]), columns[3] << _BITS | columns[4]
@@ -67,8 +67,7 @@ class _Suffixes:
         used &= kept
         used[coded.end] = False
         self.of_code = np.flatnonzero(used)
-        ids = np.where(used, np.cumsum(used), 0).astype(np.int32)[codes]
-        ids = np.append(ids, np.zeros(LONGEST, np.int32))
+        ids = np.append(np.where(used, np.cumsum(used), 0)[codes], np.zeros(LONGEST, np.int64))
         starts = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
         high, low = _gram_keys(ids, starts[starts < _SLICE])
         order = np.lexsort((low, high))
