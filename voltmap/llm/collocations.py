@@ -145,25 +145,30 @@ def _word_filter(frequent: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
+def _smallest(values: np.ndarray) -> bytes:
+    """Counts or word numbers, which are never negative, in as few bytes as they fit."""
+    return values.astype(np.min_scalar_type(values.max(initial=0))).tobytes()
+
+
 def _blocks(lang: str, coded: CodedWords, suffixes: _Suffixes, hashes: np.ndarray,
-            heavy: Iterable[list[str]], routes: int) -> pa.RecordBatch:
-    """One row of suffixes for each route, and one row for each heavy start."""
+            heavy: dict[tuple[str, ...], None], routes: int) -> pa.RecordBatch:
+    """One row of suffixes for each route; those with a heavy start are kept apart."""
     rows = []
     depth = np.full(len(suffixes.counts), 2)
+    names = sorted({word for words in heavy for word in words})
+    codes = pc.index_in(pa.array(names, coded.words.type), coded.words).fill_null(-1).to_numpy()
+    number = {name: n for name, code, n in zip(names, codes, np.searchsorted(suffixes.of_code, codes).tolist())
+              if n < len(suffixes.of_code) and suffixes.of_code[n] == code}
     for words in heavy:
-        codes = pc.index_in(pa.array(words, coded.words.type), coded.words).to_pylist()
-        numbers = [0 if code is None else int(np.searchsorted(suffixes.of_code, code)) + 1 for code in codes]
-        if all(0 < n <= len(suffixes.of_code) and suffixes.of_code[n - 1] == c for n, c in zip(numbers, codes)):
-            span = suffixes.span(numbers)
-            depth[span] = len(words) + 1
-            if total := int(suffixes.counts[span].sum()):
-                rows.append((lang, None, words, b"", b"", total))
+        if all(word in number for word in words):
+            depth[suffixes.span([number[word] + 1 for word in words])] = len(words) + 1
     words = suffixes.words()
     of_word = np.append(np.uint64(0), hashes[suffixes.of_code])
     mixed = np.zeros(len(depth), np.uint64)
     for k in range(LONGEST):
         mixed = np.where(depth > k, (mixed ^ of_word[words[k]]) * np.uint64(0x9E3779B97F4A7C15), mixed)
     target = ((mixed >> np.uint64(32)) % np.uint64(routes)).astype(np.int32)
+    target = 2 * target + (depth > 2)
     order = np.argsort(target, kind="stable")
     edges = np.flatnonzero(np.append(True, np.diff(target[order]) > 0))
     for a, b in zip(edges, [*edges[1:], len(order)]):
@@ -172,20 +177,19 @@ def _blocks(lang: str, coded: CodedWords, suffixes: _Suffixes, hashes: np.ndarra
         used[block.ravel()] = True
         used[0] = True
         names = coded.words.take(pa.array(suffixes.of_code[np.flatnonzero(used)[1:] - 1])).to_pylist()
-        codes = (np.cumsum(used) - 1).astype(np.uint16 if len(names) < 1 << 16 else np.int32)[block]
-        rows.append((lang, int(target[order[a]]), names, codes.tobytes(),
-                     suffixes.counts[order[a:b]].astype(np.int64).tobytes(), None))
-    kinds = (pa.string(), pa.int32(), pa.list_(pa.string()), pa.binary(), pa.binary(), pa.int64())
+        route, apart = divmod(int(target[order[a]]), 2)
+        rows.append((lang, route, bool(apart), names, _smallest((np.cumsum(used) - 1)[block]),
+                     _smallest(suffixes.counts[order[a:b]]), b - a))
+    kinds = (pa.string(), pa.int32(), pa.bool_(), pa.list_(pa.string()), pa.binary(), pa.binary(), pa.int32())
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
-                                      names=["lang", "route", "words", "codes", "counts", "n"])
+                                      names=["lang", "route", "heavy", "words", "codes", "counts", "n"])
 
 
-def _routed_suffixes(docs: DataFrame, passing: np.ndarray, heavy: dict[str, list[list[str]]],
+def _routed_suffixes(docs: DataFrame, passing: np.ndarray, heavy: dict[str, dict[tuple[str, ...], None]],
                      routes: dict[str, int], max_chars: int) -> DataFrame:
     """Blocks of distinct suffixes and their counts by language and route.
 
-    Each block names its words once.  Heavy leading words are counted here: their count
-    is a row of its own, without a route.
+    Each block names its words once.
     """
     def route(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in text_groups(stream, max_chars):
@@ -197,10 +201,10 @@ def _routed_suffixes(docs: DataFrame, passing: np.ndarray, heavy: dict[str, list
             for begin in range(0, len(coded.codes), _SLICE):
                 suffixes = _Suffixes(coded, kept, begin)
                 if len(suffixes.counts):
-                    yield _blocks(lang, coded, suffixes, hashes, heavy.get(lang, ()), routes.get(lang, 1))
+                    yield _blocks(lang, coded, suffixes, hashes, heavy.get(lang, {}), routes.get(lang, 1))
 
     return docs.select("lang", "text").mapInArrow(
-        route, "lang string, route int, words array<string>, codes binary, counts binary, n long")
+        route, "lang string, route int, heavy boolean, words array<string>, codes binary, counts binary, n int")
 
 
 def frequent_starts(words: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[list[int], int]]:
@@ -230,29 +234,37 @@ def frequent_starts(words: np.ndarray, counts: np.ndarray, least: int) -> Iterat
                     waiting.append((equal, found))
 
 
-def _group_counter(least: int, heavy: dict[str, list[list[str]]]):
+def _numbers(raw: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(raw, f"<u{len(raw) // n}")
+
+
+def _group_counter(least: int, heavy: dict[str, dict[tuple[str, ...], None]]):
+    """Counts the phrases of one group; heavy phrases are spread over groups, so theirs are parts."""
     def count(group: pa.Table) -> pa.Table:
         lang = group["lang"][0].as_py()
         coded = pa.concat_arrays([chunk.flatten() for chunk in group["words"].chunks]).dictionary_encode()
         numbers = coded.indices.to_numpy() + 1
-        blocks, counts, at = [], [], 0
-        for names, codes, totals in zip(pc.list_value_length(group["words"]).to_pylist(),
-                                        group["codes"].to_pylist(), group["counts"].to_pylist()):
-            counts.append(np.frombuffer(totals, np.int64))
-            kind = np.uint16 if len(codes) == 2 * LONGEST * len(counts[-1]) else np.int32
-            lookup = np.append(np.int32(0), numbers[at:at + names]).astype(np.int32)
-            blocks.append(lookup[np.frombuffer(codes, kind).reshape(LONGEST, -1)])
+        blocks, counts, apart, at = [], [], [], 0
+        for row in group.select(["codes", "counts", "n", "heavy"]).to_pylist():
+            codes = _numbers(row["codes"], LONGEST * row["n"]).reshape(LONGEST, -1)
+            names = int(codes.max())
+            blocks.append(np.append(np.int32(0), numbers[at:at + names]).astype(np.int32)[codes])
+            counts.append(_numbers(row["counts"], row["n"]).astype(np.int64))
+            apart.append(np.full(row["n"], row["heavy"]))
             at += names
+        words, totals, apart = np.concatenate(blocks, axis=1), np.concatenate(counts), np.concatenate(apart)
         known = coded.dictionary.to_pylist()
-        counted = {tuple(words) for words in heavy.get(lang, ())}
-        phrases, totals = [], []
-        for found, total in frequent_starts(np.concatenate(blocks, axis=1), np.concatenate(counts), least):
-            words = tuple(known[w - 1] for w in found)
-            if words not in counted:
-                phrases.append(list(words))
-                totals.append(total)
-        return pa.table({"lang": pa.array([lang] * len(phrases), pa.string()),
-                         "words": pa.array(phrases, pa.list_(pa.string())), "n": pa.array(totals, pa.int64())})
+        parts = heavy.get(lang, {})
+        found = [([known[w - 1] for w in start], n) for start, n in frequent_starts(words, totals, least)]
+        found = [(phrase, n) for phrase, n in found if tuple(phrase) not in parts]
+        for length in range(2, LONGEST) if apart.any() else ():
+            starts, place = np.unique(words[:length, apart], axis=1, return_inverse=True)
+            sums = np.bincount(place.ravel(), totals[apart]).astype(np.int64).tolist()
+            phrases = ([known[w - 1] for w in start if w] for start in starts.T.tolist())
+            found += [(phrase, n) for phrase, n in zip(phrases, sums) if len(phrase) == length and tuple(phrase) in parts]
+        return pa.table({"lang": pa.array([lang] * len(found), pa.string()),
+                         "words": pa.array([phrase for phrase, _ in found], pa.list_(pa.string())),
+                         "n": pa.array([n for _, n in found], pa.int64())})
 
     return count
 
@@ -266,17 +278,14 @@ def count_phrases(docs: DataFrame, least: int, words: DataFrame, group_size: int
     frequent = words.where((F.col("length") == 1) & (F.col("n") >= least))
     routes = {row["lang"]: 1 + row["n"] // group_size
               for row in frequent.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    heavy: dict[str, list[list[str]]] = {}
+    heavy: dict[str, dict[tuple[str, ...], None]] = {}
     for row in words.where("length > 1").orderBy(F.desc("n"), "length", "phrase").limit(_MAX_HEAVY).collect():
-        heavy.setdefault(row["lang"], []).append(row["phrase"].split(" "))
-    for found in heavy.values():
-        found.sort(key=len)
-    blocks = stored(_routed_suffixes(docs, _word_filter(frequent), heavy, routes, max_chars), "suffixes")
-    sorted_out = (blocks.where("route IS NOT NULL").groupBy("lang", "route")
-                  .applyInArrow(_group_counter(least, heavy), "lang string, words array<string>, n long"))
-    on_the_way = (blocks.where("route IS NULL").groupBy("lang", "words").agg(F.sum("n").alias("n"))
-                  .where(F.col("n") >= least))
-    return sorted_out.unionByName(on_the_way)
+        heavy.setdefault(row["lang"], {})[tuple(row["phrase"].split(" "))] = None
+    heavy = {lang: dict.fromkeys(sorted(found, key=len)) for lang, found in heavy.items()}
+    blocks = _routed_suffixes(docs, _word_filter(frequent), heavy, routes, max_chars)
+    parts = blocks.groupBy("lang", "route").applyInArrow(
+        _group_counter(least, heavy), "lang string, words array<string>, n long")
+    return parts.groupBy("lang", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000, group_size: int = 2_000_000,
@@ -321,6 +330,11 @@ def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000, group_
     inside = (phrases.where(F.size("words") > 2).select("lang", F.explode(inner).alias("phrase"), F.col("n").alias("a"))
               .distinct())
     best = lowest.join(inside, ["lang", "phrase", "a"], "left_anti")
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+    def first(rows: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+    # A language can hold most phrases, so its parts are cut to ``top`` each before they meet.
+    ranked = first(first(best.withColumn("part", F.pmod(F.hash("phrase"), F.lit(64))), "lang", "part"), "lang")
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
