@@ -8,7 +8,9 @@ reading key, exact repeats once).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_decimal_comma, parse_int_code, period_key
@@ -16,12 +18,15 @@ from ..functions.text import trim_ws
 from ..operators.columns import ensure_columns
 from ..operators.ids import dense_id
 from ..operators.quality import enforce_empty, require_columns
-from ..operators.readings import (READING_KEY, current_readings, current_totals, site_id,
-                                  unpivot_days)
+from ..operators.joins import bounded_broadcast
+from ..operators.readings import (DAYS, READING_KEY, current_readings, current_totals, flag_col, site_id,
+                                  unpivot_days, value_col)
 from ..session import scratch_path
-from ..sources.sinks import write_table
+from ..sources.sinks import stored, write_table
 from ..sources.tables import Tables
+from . import neighbours
 from .common import run_date_col, today
+from .geography import dim_geography
 
 NO2 = 8
 STATION_REQUIRED = ["situacion", "estacion", "cod_dis", "cod_bar", "nombre_barrio", "nombre_distrito"]
@@ -252,6 +257,74 @@ def no2_year_change(air_daily: DataFrame, stations: DataFrame, years=(2024, 2025
                     delta.alias("delta"), F.try_divide(delta, F.col("no2_prev")).alias("pct_change"))
 
 
+def filled_no2(silver: DataFrame, geography: DataFrame) -> DataFrame:
+    """NO2 for every zone and month: from its own stations, else from its district's, else the city's.
+
+    All three levels are weighted means by valid days, summed in one pass over the zone months.
+    """
+    level = F.grouping_id()
+    sums = silver.groupingSets(
+        [["id_tiempo", "cod_bar"], ["id_tiempo", "cod_dis"], ["id_tiempo"]], "id_tiempo", "cod_bar", "cod_dis").agg(
+        level.alias("_level"), F.sum(F.col("no2_media_mes_barrio_weighted") * F.col("dias_validos_total")).alias("_no2"),
+        F.sum("dias_validos_total").alias("_days"))
+    value = F.struct((F.col("_no2") / F.col("_days")).alias("no2"), F.col("_days").alias("days"))
+    zone = sums.where("_level = 1").select("id_tiempo", "cod_bar", value.alias("_zone"))
+    district = sums.where("_level = 2").select("id_tiempo", "cod_dis", value.alias("_district"))
+    city = sums.where("_level = 3").select("id_tiempo", value.alias("_city"))  # one row a month
+    filled = (geography.select("cod_bar", "cod_dis").crossJoin(bounded_broadcast(city))
+              .join(zone, ["id_tiempo", "cod_bar"], "left").join(district, ["id_tiempo", "cod_dis"], "left"))
+    used = F.coalesce("_zone", "_district", "_city")
+    source = F.when(F.col("_zone").isNotNull(), "barrio").when(F.col("_district").isNotNull(), "distrito").otherwise("ciudad")
+    return filled.select("cod_bar", "cod_dis", "id_tiempo", used["no2"].alias("no2_estimado"),
+                         used["days"].alias("dias_usados"), source.alias("origen"))
+
+
+def revised_no2(air_daily: DataFrame, stations: DataFrame, cut_off: datetime) -> DataFrame:
+    """Zone months that ended by ``cut_off`` and whose NO2 figures have changed since then.
+
+    The same monthly means are built from the deliveries known at the cut-off and from all of them.
+    Both are grouped by zone and month, where missing keys are equal, instead of joined.
+    """
+    key = ["cod_bar", "cod_dis", "nombre_barrio", "nombre_distrito", "id_tiempo"]
+    then = F.timestamp_micros(F.lit(int(cut_off.timestamp()) * 1_000_000))
+    ended = cut_off.year * 100 + cut_off.month
+
+    def figures(readings: DataFrame, side: str) -> DataFrame:
+        value = F.struct(F.col("no2_media_mes_barrio").alias("no2"), F.col("dias_validos_total").alias("days"))
+        other = {"antes": "ahora", "ahora": "antes"}[side]
+        return air_quality_monthly(readings, stations).where(F.col("id_tiempo") < ended).select(
+            *key, value.alias(side), F.lit(None).cast("struct<no2: double, days: bigint>").alias(other))
+
+    both = figures(air_daily.where(F.col("loaded_at") < then), "antes").unionByName(figures(air_daily, "ahora"))
+    pairs = both.groupBy(*key).agg(F.max("antes").alias("antes"), F.max("ahora").alias("ahora"))
+    before, now = F.col("antes"), F.col("ahora")
+    moved = F.abs(now["no2"] - before["no2"]) > 1e-9 * F.greatest(F.abs(now["no2"]), F.abs(before["no2"]))
+    change = (F.when(before.isNull(), "nuevo").when(now.isNull(), "retirado")
+              .when((before["days"] != now["days"]) | moved, "corregido"))
+    return pairs.withColumn("cambio", change).where("cambio IS NOT NULL").select(
+        *key, "cambio", before["no2"].alias("no2_antes"), now["no2"].alias("no2_ahora"),
+        before["days"].alias("dias_antes"), now["days"].alias("dias_ahora"))
+
+
+def reading_versions(air_daily: DataFrame) -> DataFrame:
+    """Every value a day's reading has had, with the time it was in force.
+
+    Deliveries are compared as whole months, so only days that a delivery changed become rows.
+    """
+    days = F.array(*[F.struct(F.lit(d).alias("dia"), F.col(value_col(d)).alias("valor"), trim_ws(flag_col(d)).alias("validez"))
+                     for d in DAYS])
+    deliveries = air_daily.dropDuplicates([*READING_KEY, "loaded_at"]).select(*READING_KEY, "loaded_at", days.alias("days"))
+    before = F.lag("days").over(Window.partitionBy(*READING_KEY).orderBy("loaded_at"))
+    changed = F.filter("days", lambda day, i: F.col("before").isNull() | ~day.eqNullSafe(F.get("before", i)))
+    starts = deliveries.withColumn("before", before).select(*READING_KEY, "loaded_at", F.inline(changed)).where(
+        F.col("dia") <= F.dayofmonth(F.last_day(F.make_date("ano", "mes", F.lit(1)))))
+    day = ["estacion", "magnitud", "punto_muestreo", "fecha"]
+    order = Window.partitionBy(*day).orderBy("loaded_at")
+    return starts.withColumn("fecha", F.make_date("ano", "mes", "dia")).select(
+        *day, F.row_number().over(order).alias("version"), "valor", "validez", F.col("loaded_at").alias("vigente_desde"),
+        F.lead("loaded_at").over(order).alias("vigente_hasta"))
+
+
 def fact_air_quality(silver: DataFrame) -> DataFrame:
     """Typed zone-month NO2 fact with a dense id ordered by zone, month and names."""
     fact = silver.select(
@@ -331,6 +404,32 @@ def zone_no2_year_change(spark: SparkSession, folder: str) -> DataFrame:
     return no2_year_change(t.air_daily, checked_active_stations(t.air_stations, t.air_daily))
 
 
+def fill_zone_no2(spark: SparkSession, folder: str) -> DataFrame:
+    """An NO2 value for every zone in every month, with the level that it comes from."""
+    t = Tables(spark, folder)
+    silver = air_quality_monthly(t.air_daily, checked_active_stations(t.air_stations, t.air_daily))
+    return filled_no2(stored(silver, "no2"), dim_geography(t.zone_areas))
+
+
+def no2_revisions(spark: SparkSession, folder: str,
+                  cut_off: datetime = datetime(2026, 1, 15, tzinfo=timezone.utc)) -> DataFrame:
+    """Zone months whose NO2 figures changed after a cut-off date."""
+    t = Tables(spark, folder)
+    return revised_no2(t.air_daily, checked_active_stations(t.air_stations, t.air_daily), cut_off)
+
+
+def reading_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each daily reading with the time it was in force."""
+    return reading_versions(Tables(spark, folder).air_daily)
+
+
+def station_neighbour_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each active station's daily NO2 against its nearest neighbour's."""
+    t = Tables(spark, folder)
+    return neighbours.compare_neighbours(checked_active_stations(t.air_stations, t.air_daily),
+                                         daily_readings(t.air_daily.where(F.col("magnitud") == NO2)))
+
+
 def build_fact_air_quality(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Zone-month NO2 fact with a dense id, written as ``fact_calidad_aire``."""
     silver = build_air_quality_monthly(spark, folder, warehouse=warehouse)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..functions.text import trim_ws
 from ..operators.quality import foreign_key_violations, key_violations, non_null_counts
 
 #: Declared key of each published table.
@@ -71,6 +73,66 @@ def coverage_by_month(fact: DataFrame) -> DataFrame:
         F.count("renta_media_hogar").alias("barrios_con_renta"))
 
 
+#: Layers of a load, from raw tables to the wide fact.
+LAYERS = ("bronze", "silver", "gold")
+
+
+def layer_totals(totals: dict[str, list[DataFrame]]) -> DataFrame:
+    """What each layer of a load loses against the one before it.
+
+    ``totals`` holds one row with one number for each layer of every measure; missing numbers count as 0.
+    """
+    parts = []
+    for measure, layers in totals.items():
+        row = reduce(DataFrame.crossJoin, [
+            df.select(F.coalesce(F.col(df.columns[0]), F.lit(0)).cast("long").alias(layer)) for layer, df in zip(LAYERS, layers)])
+        before = [F.lit(None).cast("long"), *map(F.col, LAYERS[:-1])]
+        lost = [F.struct(F.lit(measure).alias("medida"), F.lit(layer).alias("capa"), F.col(layer).alias("total"),
+                         (b - F.col(layer)).alias("perdida"),
+                         F.try_divide((b - F.col(layer)).cast("double"), b).alias("pct_perdida"))
+                for layer, b in zip(LAYERS, before)]
+        parts.append(row.select(F.inline(F.array(*lost))))
+    return reduce(DataFrame.unionAll, parts)
+
+
+#: Plain numbers as text: a sign, digits, and decimals after a point or a comma.
+_PLAIN_NUMBER = "^[+-]?[0-9]+([.,][0-9]+)?$"
+
+
+def _column_profile(field: T.StructField) -> Column:
+    """One column's counts as a struct of aggregates."""
+    c, kind = F.col(field.name), field.dataType
+    nothing = F.lit(0).cast("long")
+    empty = numbers = nothing
+    value = F.lit(None).cast("double")
+    if text := isinstance(kind, T.StringType):
+        trimmed = trim_ws(c)
+        value = F.when(trimmed.rlike(_PLAIN_NUMBER), F.replace(trimmed, F.lit(","), F.lit(".")).try_cast("double"))
+        empty, numbers = F.count_if(trimmed == ""), F.count(value)
+    elif isinstance(kind, T.NumericType):
+        value, numbers = c.cast("double"), F.count(c)
+    # Sketches take text; they are exact for few values and within about 1% for many.
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.to_json(c) if isinstance(kind, T.ArrayType) else c.cast("string"), 14))
+    whole = (numbers > 0) & (numbers + empty == F.count(c)) if text else F.lit(None).cast("boolean")
+    return F.struct(F.lit(field.name).alias("columna"), F.count(F.lit(1)).alias("n_filas"), F.count_if(c.isNull()).alias("n_nulos"),
+                    empty.alias("n_vacios"), F.coalesce(distinct, nothing).alias("n_distintos"), numbers.alias("n_numeros"),
+                    F.min(value).alias("minimo"), F.max(value).alias("maximo"), whole.alias("convertible"))
+
+
+def profile_columns(tables: dict[str, DataFrame], at_once: int = 8) -> DataFrame:
+    """Rows, gaps, distinct values and numbers of every column, and whether a text column is numeric throughout.
+
+    A few columns are profiled at once, so each is read once and the plans stay small.
+    """
+    parts = []
+    for name, df in tables.items():
+        fields = df.schema.fields
+        for group in (fields[i:i + at_once] for i in range(0, len(fields), at_once)):
+            found = df.agg(*[_column_profile(field).alias(f"c{i}") for i, field in enumerate(group)])
+            parts.append(found.select(F.lit(name).alias("tabla"), F.inline(F.array(*[f"c{i}" for i in range(len(group))]))))
+    return reduce(DataFrame.unionAll, parts)
+
+
 def table_extent(fact: DataFrame) -> DataFrame:
     """Rows, first and last month and number of zones of the wide fact."""
     return fact.agg(F.count(F.lit(1)).alias("total_filas"), F.min("fk_id_tiempo").alias("primer_mes"),

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_int_code
 from ..functions.power import array_peak, array_total, power_text_key, with_power_ratings
 from ..functions.text import normalize_name
 from ..operators.columns import trim_strings
+from ..operators.groups import smallest_reachable
 from ..operators.ids import dense_id
 from ..operators.joins import join_many_to_one, orphans
-from ..sources.sinks import write_table
+from ..sources.sinks import stored, write_table
 from ..sources.tables import Tables
 from .common import SOURCE_CHARGERS
 
@@ -119,6 +121,65 @@ def site_mapping_gaps(dim: DataFrame) -> DataFrame:
                     site_name_key("distrito").alias("distrito_norm"), "n_sites"))
 
 
+def current_sites(dim: DataFrame) -> DataFrame:
+    """One record per site code: each column's latest value over the site's listings.
+
+    Gaps in the newest listing are filled from the latest older one.  Zone and district come
+    from one listing, as do total and largest power.
+    """
+    def latest(*columns: str) -> Column:
+        filled = [F.trim(c) != "" if dim.schema[c].dataType.typeName() == "string" else F.col(c).isNotNull()
+                  for c in columns]
+        value = F.struct(*columns) if len(columns) > 1 else F.col(columns[0])
+        return F.max_by(value, F.when(reduce(Column.__or__, filled), F.col("id")))
+
+    merged = dim.groupBy("id_punto").agg(
+        F.max("id").alias("last_id"), F.count(F.lit(1)).alias("n_listings"),
+        latest("cod_dis", "cod_bar").alias("_zone"), latest("potencia_total_kw", "potencia_max_kw").alias("_power"),
+        *[latest(c).alias(c) for c in ("operador", "ubicacion", "emplazamiento", "numero_equipos", "horario")])
+    return merged.select("id_punto", "last_id", "n_listings", "operador", "_zone.*", "ubicacion", "emplazamiento",
+                         "numero_equipos", "_power.*", "horario")
+
+
+def zone_aliases(dim: DataFrame, zones: DataFrame) -> DataFrame:
+    """The official zone closest in spelling to each site zone name that matches none.
+
+    Distances are edit distances of the zone and district names.  Only distinct spellings are held
+    against the zone list, and only the closest zones of each task are shuffled.
+    """
+    unknown = dim.where(F.col("cod_bar").isNull() & F.col("barrio").isNotNull()).groupBy(
+        site_name_key("distrito").alias("distrito_norm"), site_name_key("barrio").alias("barrio_norm")).agg(
+        F.count(F.lit(1)).alias("n_sites"))
+    official = zones.select(parse_int_code("cod_bar").alias("cod_bar_sugerido"), site_name_key("nombre").alias("nombre_sugerido"),
+                            site_name_key("nomdis").alias("_district"))
+    distance = F.levenshtein("barrio_norm", "nombre_sugerido") + F.coalesce(
+        F.levenshtein("distrito_norm", "_district"), F.lit(0))
+    keys = ["distrito_norm", "barrio_norm", "n_sites"]
+    by_distance = unknown.crossJoin(official).groupBy(*keys, distance.alias("distancia")).agg(
+        F.min(F.struct("cod_bar_sugerido", "nombre_sugerido")).alias("zone"), F.count(F.lit(1)).cast("int").alias("n_empates"))
+    closest = by_distance.groupBy(*keys).agg(F.min(F.struct("distancia", "zone", "n_empates")).alias("best"))
+    return closest.select(*keys, "best.zone.*", "best.distancia", "best.n_empates")
+
+
+def installations(dim: DataFrame) -> DataFrame:
+    """Site codes that stand for one installation, named by its smallest site code.
+
+    Listings with the same zone, operator and address belong together, as do those with the
+    same code, through chains of any length.
+    """
+    place = ["cod_bar", *[F.nullif(site_name_key(c), F.lit("")).alias(c) for c in ("operador", "ubicacion")]]
+    listed = dim.groupBy("id_punto").agg(F.count(F.lit(1)).alias("n_listings"))
+    placed = dim.select("id_punto", *place).dropna().distinct()
+    first = placed.groupBy("cod_bar", "operador", "ubicacion").agg(F.min("id_punto").alias("first"))
+    links = placed.join(first, ["cod_bar", "operador", "ubicacion"]).where("id_punto <> first").select(
+        F.col("id_punto").alias("a"), F.col("first").alias("b"))
+    groups = smallest_reachable(links)
+    named = listed.join(groups.toDF("id_punto", "_first"), "id_punto", "left").select(
+        "id_punto", F.coalesce("_first", "id_punto").alias("id_instalacion"), "n_listings")
+    sizes = named.groupBy("id_instalacion").agg(F.count(F.lit(1)).alias("n_codigos"))
+    return named.join(sizes, "id_instalacion").select("id_punto", "id_instalacion", "n_listings", "n_codigos")
+
+
 def fact_charging_points(dim: DataFrame) -> DataFrame:
     """Typed site fact, one row per listing, dense id in listing-id order."""
     fact = dim.select(
@@ -212,8 +273,8 @@ def find_orphan_zone_codes(spark: SparkSession, folder: str) -> DataFrame:
     from .geography import dim_geography
 
     t = Tables(spark, folder)
-    fact = fact_charging_points(_dim(spark, folder))
-    return orphans(fact, "fk_cod_bar", dim_geography(t.zone_areas), "cod_bar").withColumnRenamed(
+    codes = _dim(spark, folder).select(F.col("cod_bar").cast("long").alias("fk_cod_bar"))
+    return orphans(codes, "fk_cod_bar", dim_geography(t.zone_areas), "cod_bar").withColumnRenamed(
         "n", "n_sites")
 
 
@@ -231,3 +292,18 @@ def chargers_per_km2(spark: SparkSession, folder: str) -> DataFrame:
 
     t = Tables(spark, folder)
     return charger_density(dim_geography(t.zone_areas), _dim(spark, folder))
+
+
+def current_charging_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """One current record per charging site, merged from its listings."""
+    return current_sites(_dim(spark, folder))
+
+
+def suggest_zone_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest official zone for every site zone name that matches none."""
+    return zone_aliases(_dim(spark, folder), Tables(spark, folder).zones)
+
+
+def resolve_charging_installations(spark: SparkSession, folder: str) -> DataFrame:
+    """Site codes with the installation that they belong to."""
+    return installations(stored(_dim(spark, folder), "sites"))

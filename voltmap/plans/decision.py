@@ -176,6 +176,28 @@ def payback_model(scorecard: DataFrame, forecast: DataFrame, year: int = 2028,
         _round_dec(margin, 0, 16).alias("margen_anual"), _round_dec(be, 2, 10).alias("break_even_anios"))
 
 
+#: Names of the criteria in reports.
+CRITERION_NAMES = {"demand": "demanda_ev", "rental": "pct_alquiler_principal", "income": "renta_media_hogar",
+                   "traffic": "trafico_medio_laborable", "youth": "indice_juventud", "chargers": "num_puntos_recarga"}
+
+
+def score_parts(fact: DataFrame, year: int = 2025, weights: dict | None = None,
+                period: str = "fk_id_tiempo") -> DataFrame:
+    """What each criterion adds to a zone's yearly score, beside its mean over all zones."""
+    crit = _criteria(BENEFIT_CRITERIA, COST_CRITERIA)
+    weights = {k: float((weights or {}).get(k, 1.0)) for k in crit}
+    rows = fact.where(F.col("anio") == year)
+    scaled = rows.select("id_fact", "fk_cod_bar").join(scaled_criteria(rows, crit, period), "id_fact")
+    used = sum(F.when(F.col(f"_s_{k}").isNotNull(), w).otherwise(0.0) for k, w in weights.items())
+    parts = F.array(*[F.struct(
+        F.lit(CRITERION_NAMES[k]).alias("criterio"), F.col(f"_s_{k}").isNotNull().alias("_known"),
+        F.try_divide(100.0 * w * F.coalesce(f"_s_{k}", F.lit(0.0)), used).alias("_points")) for k, w in weights.items()])
+    zones = scaled.select("fk_cod_bar", F.inline(parts)).groupBy("fk_cod_bar", "criterio").agg(
+        F.count_if("_known").alias("meses_con_dato"), F.avg("_points").alias("puntos"))
+    city = zones.groupBy("criterio").agg(F.avg("puntos").alias("puntos_ciudad"))
+    return zones.join(city, "criterio").select("fk_cod_bar", "criterio", "meses_con_dato", "puntos", "puntos_ciudad")
+
+
 def weight_sensitivity(fact: DataFrame, year: int = 2025, factors=(0.0, 2.0), k: int = 10,
                        period: str = "fk_id_tiempo") -> DataFrame:
     """How each zone's yearly rank moves when one criterion's weight is scaled.

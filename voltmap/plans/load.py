@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.sinks import export_csv, new_build, publish_view, write_clustered, write_table
-from ..sources.tables import Tables
-from . import air, audits, charging, decision, facts, geography, reports, vehicles
+from ..sources.tables import RAW_TABLES, Tables
+from . import (adoption, air, audits, charging, dashboard, decision, facts, geography, reports, rollout,
+               vehicles)
 from .common import today
 
 #: Published tables in dependency order, as the full refresh reports them.
@@ -146,6 +147,9 @@ class LoadRun:
         model = decision.payback_model(self.scorecard(), self.forecast(), self.forecast_years[-1])
         return publish_view(model, "v_modelo_economico")
 
+    def rollout(self, budget: float | None = None) -> DataFrame:
+        return self._table("charger_rollout", lambda: rollout.plan_rollout(self.payback(), budget))
+
     def published(self) -> dict[str, DataFrame]:
         """Every published table, built if needed."""
         builders = {
@@ -225,6 +229,67 @@ def payback_by_forecast_year(spark: SparkSession, folder: str) -> DataFrame:
     return decision.payback_by_year(run.scorecard(), run.forecast(), run.forecast_years)
 
 
+def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Main indicators of every zone, every district and the city, per month and year."""
+    run = report_run(spark, folder)
+    return dashboard.dashboard(decision.scored_fact(run.fact(), run.scores()))
+
+
+def explain_priority_score(spark: SparkSession, folder: str) -> DataFrame:
+    """What every criterion adds to each zone's yearly priority score."""
+    run = report_run(spark, folder)
+    return decision.score_parts(run.fact(), run.score_year)
+
+
+def plan_charger_rollout(spark: SparkSession, folder: str, budget: float | None = None) -> DataFrame:
+    """Which zones get how many chargers under a fixed budget, in order of priority."""
+    return report_run(spark, folder).rollout(budget)
+
+
+def place_chargers_in_tracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's funded chargers spread over its census tracts."""
+    run = report_run(spark, folder)
+    tracts = reports.with_zone_codes(run.tracts(), run.raw.zones)
+    return rollout.place_in_tracts(run.rollout(), tracts.withColumn("fk_cod_bar", F.col("cod_barrio").cast("long")))
+
+
+def charger_access_by_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Charger supply of income groups before and after the planned rollout."""
+    run = report_run(spark, folder)
+    return rollout.access_by_income(run.scorecard(), run.chargers(), run.rollout())
+
+
+def ev_adoption_drivers(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """Zone traits that go along with a high share of low-emission vehicles."""
+    run = report_run(spark, folder)
+    return adoption.adoption_drivers(run.fact_demography(), run.fact_vehicle_history(), year)
+
+
+def reconcile_layers(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """Control totals of vehicles, chargers, dwellings and NO2 days in each layer of a load."""
+    run = report_run(spark, folder)
+    fact = run.fact().where(F.col("anio") == year)
+    january = fact.where(F.col("mes") == 1)
+    in_year = F.col("ano") == year
+    totals = {
+        "vehiculos": [run.raw.vehicle_registry.where(F.col("ejercicio") == year).agg(F.sum("contador")),
+                      run.vehicles().agg(F.sum("total_vehiculos")), january.agg(F.sum("total_vehiculos"))],
+        "puntos_recarga": [run.raw.charging_sites.agg(F.count(F.lit(1))), run.chargers().agg(F.count("cod_bar")),
+                           january.agg(F.sum("num_puntos_recarga"))],
+        "viviendas": [reports.district_dwellings(run.raw.report_rows), run.housing().agg(F.sum("viv_total")),
+                      january.agg(F.sum("viv_total"))],
+        "dias_no2": [air.station_months(run.raw.air_daily.where(in_year)).agg(F.sum("dias_validos")),
+                     run.no2().where(in_year).agg(F.sum("dias_validos_total")), fact.agg(F.sum("dias_validos_no2"))],
+    }
+    return audits.layer_totals(totals)
+
+
+def profile_source_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, distinct values and number formats of every column of the raw tables."""
+    raw = Tables(spark, folder)
+    return audits.profile_columns({name: getattr(raw, name) for name in RAW_TABLES})
+
+
 def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Non-NULL counts per indicator over the wide fact."""
     return audits.indicator_coverage(report_run(spark, folder).fact())

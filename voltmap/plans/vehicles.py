@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numbers import parse_int_code
-from ..functions.text import contains_ci, trim_ws
+from ..functions.numbers import parse_int_code, parse_plain_double
+from ..functions.text import contains_ci, normalize_name, trim_ws
 from ..operators.ids import dense_id
 from ..sources.sinks import write_table
 from ..sources.tables import Tables
@@ -61,12 +61,17 @@ def is_car(c: str = "tipo_vehiculo") -> Column:
 
 def registration_year(integer_only: bool = False) -> Column:
     """Registration year as a number, NULL when unknown, unparsable or 0."""
-    text = trim_ws("anio_matriculacion")
-    year = text.try_cast("int").cast("double") if integer_only else text.try_cast("double")
-    year = F.when(F.isnan(year), F.lit(None).cast("double")).otherwise(year)
+    year = (parse_int_code("anio_matriculacion").cast("double") if integer_only
+            else parse_plain_double("anio_matriculacion"))
     return F.when(year != 0, year)
 
 
+def plain_year() -> Column:
+    """Registration year when its text is four digits that don't start with 0, else NULL."""
+    text = trim_ws("anio_matriculacion")
+    return F.when(text.rlike("^[1-9][0-9]{3}$"), text.try_cast("int"))
+
+
 def with_codes(registry: DataFrame) -> DataFrame:
     """Add integer codes ``_cod_distrito`` and ``_cod_barrio`` parsed from the text codes."""
     return (registry.withColumn("_cod_distrito", parse_int_code("cod_distrito"))
@@ -94,6 +99,15 @@ def kept_rows(registry: DataFrame) -> DataFrame:
             .drop("_cod_distrito", "_cod_barrio"))
 
 
+def condensed(registry: DataFrame, *columns: str) -> DataFrame:
+    """Vehicles (``contador``) summed by raw columns.
+
+    The registry repeats few spellings, so jobs that only need sums clean each distinct
+    combination once instead of every row.
+    """
+    return registry.groupBy(*columns).agg(F.sum(count_col()).alias("contador"))
+
+
 def rejection_reason() -> Column:
     """First reason a row is dropped from the zone summaries, or NULL when kept."""
     return (F.when(F.col("_cod_distrito").isNull(), F.lit("null_district_code"))
@@ -150,7 +164,8 @@ def dim_vehicles(registry: DataFrame, year: int = 2025) -> DataFrame:
 
 def dim_vehicle_history(registry: DataFrame) -> DataFrame:
     """Every snapshot year per zone: totals, four flagged counts and three shares."""
-    agg = kept_rows(registry).groupBy(*ZONE_KEYS).agg(
+    summed = condensed(registry, *ZONE_KEYS, "clasificacion_ambiental", "tipo_carburante")
+    agg = kept_rows(summed).groupBy(*ZONE_KEYS).agg(
         F.sum(count_col()).cast("long").alias("total_vehiculos"),
         flagged_sum(is_eco(), "vehiculos_eco"),
         flagged_sum(is_cero(), "vehiculos_cero"),
@@ -207,10 +222,10 @@ def distinct_profiles(registry: DataFrame) -> DataFrame:
     plus profile first, then group), so a zone with many rows only ships its
     distinct profiles.  NULL is a value of its own (the profile is a struct).
     """
-    profile = F.struct(*[F.upper(trim_ws(c)).alias(c) for c in
-                         ("tipo_vehiculo", "clasificacion_ambiental", "tipo_carburante",
-                          "anio_matriculacion")])
-    return kept_rows(registry).groupBy("cod_barrio", "ejercicio").agg(
+    parts = ("tipo_vehiculo", "clasificacion_ambiental", "tipo_carburante", "anio_matriculacion")
+    profile = F.struct(*[F.upper(trim_ws(c)).alias(c) for c in parts])
+    spellings = registry.select(*ZONE_KEYS, *parts).distinct()
+    return kept_rows(spellings).groupBy("cod_barrio", "ejercicio").agg(
         F.count_distinct(profile).alias("n_profiles_est"))
 
 
@@ -247,6 +262,55 @@ def rejected_rows(registry: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull()).select(*REGISTRY_COLUMNS, "reason")
 
 
+def cohort_renewal(registry: DataFrame) -> DataFrame:
+    """How many vehicles of each district and registration year are still there a year later.
+
+    A cohort keeps one row for the first snapshot that it has vanished from, with 0 vehicles.
+    Each cohort size is used twice, as this year's and as next year's previous one, so the
+    summed sizes are never joined with themselves.
+    """
+    cohort = ["cod_distrito", "anio_matriculacion"]
+    rows = kept_rows(registry).withColumn("anio_matriculacion", plain_year())
+    sizes = rows.where(F.col("anio_matriculacion").isNotNull()).groupBy(*cohort, "ejercicio").agg(
+        F.sum(count_col()).alias("n"))
+    years = sizes.select("ejercicio").distinct()
+    nothing = F.lit(None).cast("long")
+    both = sizes.select(*cohort, "ejercicio", F.col("n").alias("now"), nothing.alias("before")).unionAll(
+        sizes.select(*cohort, F.col("ejercicio") + 1, nothing, "n"))
+    pairs = both.groupBy(*cohort, "ejercicio").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    followed = years.select(F.col("ejercicio") + 1).withColumn("_followed", F.lit(True))
+    known = pairs.join(years, "ejercicio", "left_semi").join(followed.toDF("ejercicio", "_followed"), "ejercicio", "left")
+    now = F.coalesce("now", F.lit(0))
+    before = F.when(F.col("_followed"), F.coalesce("before", F.lit(0)))
+    return known.select(*cohort, "ejercicio", now.alias("vehiculos"), before.alias("vehiculos_previos"),
+                        F.try_divide(now.cast("double"), before).alias("permanencia"))
+
+
+def fleet_kinds(registry: DataFrame) -> DataFrame:
+    """Vehicles per zone, year, type, label, energy and registration year.
+
+    Texts are compared in upper case, without accents and with single spaces.
+    """
+    summed = condensed(registry, "cod_distrito", "cod_barrio", "barrio", "ejercicio", "tipo_vehiculo",
+                       "clasificacion_ambiental", "tipo_carburante", "anio_matriculacion")
+    rows = with_codes(summed).where(kept_condition())
+
+    def plain(c: str) -> Column:
+        return F.nullif(normalize_name(c, "upper_compat"), F.lit(""))
+
+    rows = rows.select(F.col("_cod_distrito").alias("cod_distrito"), F.col("_cod_barrio").alias("cod_barrio"), "ejercicio",
+                       plain("tipo_vehiculo").alias("tipo"), plain("clasificacion_ambiental").alias("_label"),
+                       plain("tipo_carburante").alias("_fuel"), plain_year().alias("anio_matriculacion"), "contador")
+
+    label, fuel = F.col("_label"), F.col("_fuel")
+    kind = (F.when(label.contains("CERO"), "CERO").when(label.contains("ECO"), "ECO").otherwise(label))
+    energy = (F.when(fuel.contains("ENCHUFABLE") | fuel.contains("PHEV"), "ENCHUFABLE")
+              .when(fuel.contains("ELECTRICO"), "ELECTRICO").when(fuel.contains("HIBRIDO"), "HIBRIDO").otherwise(fuel))
+    return rows.withColumns({"etiqueta": kind, "energia": energy}).groupBy(
+        "cod_distrito", "cod_barrio", "ejercicio", "tipo", "etiqueta", "energia", "anio_matriculacion").agg(
+        F.sum("contador").alias("vehiculos"))
+
+
 # ---------------------------------------------------------------- facts and forecast
 
 
@@ -406,3 +470,13 @@ def name_drift(registry: DataFrame) -> DataFrame:
 def registry_name_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Spellings of each zone code's name across registry rows and snapshots."""
     return name_drift(Tables(spark, folder).vehicle_registry)
+
+
+def fleet_renewal_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Each registration-year cohort followed through the yearly snapshots, by district."""
+    return cohort_renewal(Tables(spark, folder).vehicle_registry)
+
+
+def fleet_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle counts per zone, year and kind of vehicle."""
+    return fleet_kinds(Tables(spark, folder).vehicle_registry)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import warehouse_dir
+from ..session import scratch_path, warehouse_dir
 
 
 def new_build(spark, name: str, warehouse: str | None = None) -> str:
@@ -33,6 +33,13 @@ def write_table(df: DataFrame, name: str, warehouse: str | None = None) -> DataF
     return df.sparkSession.read.parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to new scratch space and read back, for results that several branches use."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def latest_build(spark, name: str, warehouse: str | None = None) -> str:
     """Folder of the last complete build of ``name``: writers mark completion with ``_SUCCESS``."""
     jvm = spark.sparkContext._jvm
