@@ -6,9 +6,9 @@ Join keys are built with one of six *profiles*; each trims, folds accents
 (``Ñ`` to ``N``) and then applies its own case and punctuation rule.
 
 Accent folding: Spark has no Unicode normaliser, so decomposition is done with
-``translate`` over a table generated at import time from :mod:`unicodedata`
-(every character that folds to one base character), followed by deleting any combining mark
-(``\\p{Mn}``) still present, e.g. in text that arrives already decomposed.
+``translate`` over a table generated at import time from :mod:`unicodedata`.  Characters that
+become several others are then spelled out, and any combining mark (``\\p{Mn}``) still
+present, e.g. in text that arrives already decomposed, is deleted.
 """
 
 from __future__ import annotations
@@ -25,29 +25,30 @@ WS_CLASS = (
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 
+#: Blocks of characters that decompose, but for Korean syllables.
+_BLOCKS = ((0xA0, 0xAC00), (0xF900, 0x10000), (0x1D400, 0x1D800), (0x1F100, 0x1F300), (0x2F800, 0x2FA20))
+
+
 def _decompositions(form: str) -> dict[str, str]:
-    """Every character of the basic plane that decomposes into others, its combining marks removed."""
+    """Characters that decompose into others, with those others but for combining marks."""
     plain = {}
-    for ch in map(chr, (*range(0xA0, 0xAC00), *range(0xF900, 0xFFFF))):
+    for ch in (chr(code) for start, stop in _BLOCKS for code in range(start, stop)):
         base = "".join(c for c in unicodedata.normalize(form, ch) if not unicodedata.combining(c))
         if base != ch:
             plain[ch] = base
     return plain
 
 
-def _fold_table(form: str) -> tuple[str, str]:
-    """(from, to) strings for ``translate``: characters that fold to one other."""
-    single = {ch: base for ch, base in _decompositions(form).items() if len(base) == 1}
-    return "".join(single), "".join(single.values())
-
+def _fold_table(form: str) -> tuple[str, str, str, str]:
+    """Strings for ``translate`` (characters that become one other or none), then the
+    characters that become several, and what they become, separated by NUL."""
+    found = _decompositions(form)
+    single = sorted((ch for ch, base in found.items() if len(base) < 2), key=lambda ch: not found[ch])
+    several = [ch for ch, base in found.items() if len(base) > 1]
+    return "".join(single), "".join(map(found.get, single)), "".join(several), "\0".join(map(found.get, several))
 
-#: Joined letters that fold to two or three plain ones.
-_JOINED = {ch: base for ch, base in _decompositions("NFKD").items()
-           if len(base) > 1 and base.isascii() and base.isalpha() and unicodedata.name(ch, "").startswith("LATIN")}
 
-
-_NFD_FROM, _NFD_TO = _fold_table("NFD")
-_NFKD_FROM, _NFKD_TO = _fold_table("NFKD")
+_FOLD = {compat: _fold_table("NFKD" if compat else "NFD") for compat in (False, True)}
 
 
 def col_of(c) -> Column:
@@ -75,19 +76,20 @@ def collapse_ws(c) -> Column:
 
 def fold_accents(c, compat: bool = False) -> Column:
     """Decompose (canonical, or compatibility when ``compat``) and drop the marks."""
-    src, dst = (_NFKD_FROM, _NFKD_TO) if compat else (_NFD_FROM, _NFD_TO)
-    folded = col_of(c)
-    if compat:  # few texts have joined letters, so the others skip their replacement
-        spelled = folded
-        for joined, letters in _JOINED.items():
-            spelled = F.replace(spelled, F.lit(joined), F.lit(letters))
-        folded = F.when(folded.rlike(f"[{''.join(_JOINED)}]"), spelled).otherwise(folded)
-    return F.regexp_replace(F.translate(folded, src, dst), "\\p{Mn}", "")
+    single, plain, several, spelled = _FOLD[compat]
+    folded = F.translate(col_of(c), single, plain)
+    # Few texts still hold other characters, so only they are taken apart.
+    spell = lambda ch: F.coalesce(F.get(F.split(F.lit(spelled), "\\x00"), F.instr(F.lit(several), ch) - 1), ch)
+    apart = F.array_join(F.transform(F.regexp_extract_all(folded, F.lit("(?s)."), F.lit(0)), spell), "")
+    return F.regexp_replace(F.when(folded.rlike("[^\\x00-\\x7F]"), apart).otherwise(folded), "\\p{Mn}", "")
 
 
 def norm_upper(c, compat: bool = False) -> Column:
-    """Trim, upper-case, fold accents and collapse white space."""
-    return trim_ws(collapse_ws(fold_accents(F.upper(trim_ws(c)), compat)))
+    """Trim, upper-case, fold accents and collapse white space.
+
+    Some characters only decompose into letters of the other case, so the case is set again.
+    """
+    return trim_ws(collapse_ws(F.upper(fold_accents(F.upper(trim_ws(c)), compat))))
 
 
 def norm_tight_hyphen(c) -> Column:
@@ -103,7 +105,7 @@ def norm_spaced_hyphen(c) -> Column:
 
 def norm_no_punct(c) -> Column:
     """Upper case, accents folded, ``,`` and ``-`` deleted, white space collapsed."""
-    base = fold_accents(trim_ws(F.upper(col_of(c))))
+    base = F.upper(fold_accents(trim_ws(F.upper(col_of(c)))))
     return trim_ws(collapse_ws(F.regexp_replace(base, "[,-]", "")))
 
 

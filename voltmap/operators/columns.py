@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import trim_ws
+from ..functions.numbers import parse_decimal_comma, parse_plain_double
+from ..functions.text import conform_column_name, trim_ws
 
 #: Header spellings of registry snapshots that differ from the current one.
 REGISTRY_HEADER_ALIASES = {"ejericio": "ejercicio", "ano_matriculacion": "anio_matriculacion"}
@@ -36,6 +35,16 @@ def stamp_lineage(df: DataFrame, run_date: str | None = None, **tags: str) -> Da
     return out
 
 
+def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Turn text columns into numbers, each only if all of its values are numbers or empty.
+
+    One pass over the data decides for all columns.  A decimal comma is read like a point.
+    """
+    numbers = {c: F.coalesce(parse_plain_double(c), parse_decimal_comma(c)) for c in columns}
+    junk = df.agg(F.lit(0), *[F.count_if((trim_ws(c) != "") & value.isNull()).alias(c) for c, value in numbers.items()]).first()
+    return df.withColumns({c: value for c, value in numbers.items() if junk[c] == 0})
+
+
 def trim_strings(df: DataFrame) -> DataFrame:
     """Strip Unicode white space from every string cell."""
     return df.select(*[trim_ws(f.name).alias(f.name) if isinstance(f.dataType, T.StringType)
@@ -43,10 +52,9 @@ def trim_strings(df: DataFrame) -> DataFrame:
 
 
 def snapshot_header(name: str, aliases: dict | None = None) -> str:
-    """A registry snapshot header as the current one: accents folded, trimmed, lower case, aliases applied."""
-    folded = "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c) != "Mn")
-    key = folded.replace("\ufeff", "").strip().lower()
-    return (aliases or REGISTRY_HEADER_ALIASES).get(key, key)
+    """A registry snapshot header as a column name, or the current name where it has changed."""
+    key = conform_column_name(name)
+    return (REGISTRY_HEADER_ALIASES if aliases is None else aliases).get(key, key)
 
 
 def conform_headers(df: DataFrame, aliases: dict | None = None) -> DataFrame:

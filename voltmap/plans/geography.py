@@ -75,8 +75,12 @@ def name_keys(zones: DataFrame) -> DataFrame:
     """Every zone's join keys under the six name profiles, for zone and district names."""
     cols = [parse_int_code("cod_bar").alias("cod_bar")]
     for src, suffix in (("nombre", "barrio"), ("nomdis", "distrito")):
-        # Characters a profile drops can leave a space at an end.
-        cols += [trim_ws(normalize_name(src, p)).alias(f"{p}_{suffix}") for p in PROFILES]
+        for p in PROFILES:
+            key = normalize_name(src, p)
+            if p == "ascii_lower":  # decomposed characters can be upper case
+                key = F.lower(key)
+            # Characters a profile drops can leave a space at an end.
+            cols.append(trim_ws(key).alias(f"{p}_{suffix}"))
     return zones.select(*cols)
 
 
