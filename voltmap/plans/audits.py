@@ -111,8 +111,9 @@ def _column_profile(field: T.StructField) -> Column:
         empty, numbers = F.count_if(trimmed == ""), F.count(value)
     elif isinstance(kind, T.NumericType):
         value, numbers = c.cast("double"), F.count(c)
-    # Sketches take text; they are exact for few values and within about 1% for many.
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.to_json(c) if isinstance(kind, T.ArrayType) else c.cast("string"), 14))
+    # Sketches are exact for few values and within about 1% for many.  They take text, but skip empty text.
+    as_text = F.to_json(c) if isinstance(kind, T.ArrayType) else c.cast("string")
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), as_text), 14))
     whole = (numbers > 0) & (numbers + empty == F.count(c)) if text else F.lit(None).cast("boolean")
     return F.struct(F.lit(field.name).alias("columna"), F.count(F.lit(1)).alias("n_filas"), F.count_if(c.isNull()).alias("n_nulos"),
                     empty.alias("n_vacios"), F.coalesce(distinct, nothing).alias("n_distintos"), numbers.alias("n_numeros"),
