@@ -7,6 +7,8 @@ slice whose size is fixed by the chosen months (a bounded broadcast).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,18 +34,27 @@ def dense_spine(geography: DataFrame, calendar: DataFrame, first: int, last: int
     return zones.crossJoin(bounded_broadcast(months)).withColumnRenamed("id_tiempo", "fk_id_tiempo")
 
 
-def single_row_per_zone_month(silver: DataFrame, what: str) -> None:
+def single_row_per_zone_month(inputs: dict[str, DataFrame]) -> None:
     """Fail when a monthly input holds two rows for one zone and month."""
-    dup = silver.groupBy("cod_bar", "id_tiempo").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    enforce_empty(dup, f"{what}: more than one row per zone and month")
+    keys = reduce(DataFrame.unionAll, [df.select(F.lit(name).alias("input"), "cod_bar", "id_tiempo")
+                                       for name, df in inputs.items()])
+    dup = keys.groupBy("input", "cod_bar", "id_tiempo").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    enforce_empty(dup, "more than one row per zone and month")
 
 
 def fact_zone_indicators(geography: DataFrame, calendar: DataFrame, no2: DataFrame, traffic: DataFrame,
                          housing: DataFrame, demographics: DataFrame, vehicles: DataFrame,
                          chargers: DataFrame, first: int = 202501, last: int = 202512) -> DataFrame:
-    """Wide fact for months ``first``..``last``; no match leaves NULL."""
-    single_row_per_zone_month(no2, "NO2 silver")
-    single_row_per_zone_month(traffic, "traffic silver")
+    """Wide fact for months ``first``..``last`` with dense ids; no match leaves NULL."""
+    wide = wide_rows(geography, calendar, no2, traffic, housing, demographics, vehicles, chargers, first, last)
+    return dense_id(wide, ["fk_cod_bar", "fk_id_tiempo"], "id_fact").select(*FACT_COLUMNS)
+
+
+def wide_rows(geography: DataFrame, calendar: DataFrame, no2: DataFrame, traffic: DataFrame, housing: DataFrame,
+              demographics: DataFrame, vehicles: DataFrame, chargers: DataFrame, first: int = 202501,
+              last: int = 202512) -> DataFrame:
+    """The wide fact before its rows are numbered, which is all that counts over it need."""
+    single_row_per_zone_month({"NO2 silver": no2, "traffic silver": traffic})
     spine = dense_spine(geography, calendar, first, last)
     air = no2.select(F.col("cod_bar").cast("long").alias("fk_cod_bar"),
                      F.col("id_tiempo").alias("fk_id_tiempo"), "no2_media_mes_barrio",
@@ -72,12 +83,10 @@ def fact_zone_indicators(geography: DataFrame, calendar: DataFrame, no2: DataFra
         F.sum("numero_equipos").cast("long").alias("total_equipos_recarga"),
         F.sum("potencia_total_kw").alias("potencia_total_kw"),
         F.max("potencia_max_kw").alias("potencia_max_kw"))
-    wide = (spine.join(air, ["fk_cod_bar", "fk_id_tiempo"], "left")
-                 .join(traf, ["fk_cod_bar", "fk_id_tiempo"], "left")
-                 .join(house, "fk_cod_bar", "left")
-                 .join(demo, "fk_cod_bar", "left")
-                 .join(veh, "fk_cod_bar", "left")
-                 .join(chg, "fk_cod_bar", "left")
-                 .withColumn("scoring_final_prioridad", F.lit(None).cast("double")))
-    with_id = dense_id(wide, ["fk_cod_bar", "fk_id_tiempo"], "id_fact")
-    return with_id.select(*FACT_COLUMNS)
+    return (spine.join(air, ["fk_cod_bar", "fk_id_tiempo"], "left")
+            .join(traf, ["fk_cod_bar", "fk_id_tiempo"], "left")
+            .join(house, "fk_cod_bar", "left")
+            .join(demo, "fk_cod_bar", "left")
+            .join(veh, "fk_cod_bar", "left")
+            .join(chg, "fk_cod_bar", "left")
+            .withColumn("scoring_final_prioridad", F.lit(None).cast("double")))

@@ -35,7 +35,8 @@ class LoadRun:
     def __init__(self, spark: SparkSession, folder: str, run_date: str | None = None,
                  warehouse: str | None = None, vehicle_year: int = 2025, score_year: int = 2025,
                  fact_months: tuple[int, int] = (202501, 202512), forecast_years=(2026, 2027, 2028),
-                 tract_patch: DataFrame | None = None):
+                 tract_patch: DataFrame | None = None, site_aliases: dict[str, str] | None = None,
+                 stored: bool = True):
         self.spark = spark
         self.raw = Tables(spark, folder)
         self.run_date = run_date or today()
@@ -45,11 +46,13 @@ class LoadRun:
         self.fact_months = fact_months
         self.forecast_years = forecast_years
         self.tract_patch = tract_patch
+        self.site_aliases = site_aliases
+        self.stored = stored
         self._built: dict[str, DataFrame] = {}
 
-    def _table(self, name: str, build) -> DataFrame:
+    def _table(self, name: str, build, always: bool = False) -> DataFrame:
         if name not in self._built:
-            self._built[name] = write_table(build(), name, self.warehouse)
+            self._built[name] = write_table(build(), name, self.warehouse) if self.stored or always else build()
         return self._built[name]
 
     # dimensions
@@ -62,7 +65,9 @@ class LoadRun:
     def chargers(self) -> DataFrame:
         if "dim_puntos_recarga" not in self._built:
             dim = self._table("dim_puntos_recarga", lambda: charging.dim_charging_points(
-                self.raw.charging_sites, self.raw.zones))
+                self.raw.charging_sites, self.raw.zones, self.site_aliases))
+            if not self.stored:
+                return dim
             pairs = self._table("dim_puntos_recarga_unmatched", lambda: charging.unmatched_pairs(dim))
             charging.report_unmatched(pairs)
         return self._built["dim_puntos_recarga"]
@@ -98,7 +103,7 @@ class LoadRun:
 
     def no2(self) -> DataFrame:
         return self._table("silver_no2_barrio_mes", lambda: air.air_quality_monthly(
-            self.raw.air_daily, self.stations(), run_date=self.run_date))
+            self.raw.air_daily, self.stations(), run_date=self.run_date), always=True)
 
     def traffic(self) -> DataFrame:
         return self._table("silver_trafico_barrio_mes_m40", lambda: reports.traffic_monthly(
@@ -106,10 +111,10 @@ class LoadRun:
 
     # facts
     def fact(self) -> DataFrame:
-        first, last = self.fact_months
-        return self._table("fact_indicadores_zonales", lambda: facts.fact_zone_indicators(
+        build = facts.fact_zone_indicators if self.stored else facts.wide_rows
+        return self._table("fact_indicadores_zonales", lambda: build(
             self.geography(), self.calendar(), self.no2(), self.traffic(), self.housing(),
-            self.demographics(), self.vehicles(), self.chargers(), first, last))
+            self.demographics(), self.vehicles(), self.chargers(), *self.fact_months))
 
     def fact_chargers(self) -> DataFrame:
         return self._table("fact_puntos_recarga", lambda: charging.fact_charging_points(self.chargers()))
@@ -179,6 +184,11 @@ def report_run(spark: SparkSession, folder: str) -> LoadRun:
     return LoadRun(spark, folder, warehouse=scratch_path(spark, "report"))
 
 
+def count_run(spark: SparkSession, folder: str) -> LoadRun:
+    """A run for one count over the wide fact: only what is read twice is stored, and rows aren't numbered."""
+    return LoadRun(spark, folder, warehouse=scratch_path(spark, "count"), stored=False)
+
+
 # ---------------------------------------------------------------- jobs (spark, folder)
 
 
@@ -292,17 +302,17 @@ def profile_source_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Non-NULL counts per indicator over the wide fact."""
-    return audits.indicator_coverage(report_run(spark, folder).fact())
+    return audits.indicator_coverage(count_run(spark, folder).fact())
 
 
 def coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Zones with data per month of the wide fact."""
-    return audits.coverage_by_month(report_run(spark, folder).fact())
+    return audits.coverage_by_month(count_run(spark, folder).fact())
 
 
 def table_extent(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, month span and zones of the wide fact."""
-    return audits.table_extent(report_run(spark, folder).fact())
+    return audits.table_extent(count_run(spark, folder).fact())
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,18 +28,20 @@ def cell(i: int, cells: str = "cells") -> Column:
     return F.try_element_at(F.col(cells), F.lit(i))
 
 
+def header_rows(grid: DataFrame, *row_nos: int) -> list[list[str]]:
+    """Cells of the header rows ``row_nos`` as stripped text (NULL as ''), read at once."""
+    found = {row.row_no: row.cells for row in grid.where(F.col("row_no").isin(*row_nos)).select("row_no", "cells").collect()}
+    return [[("" if c is None else str(c)).strip() for c in found.get(row_no, [])] for row_no in row_nos]
+
+
 def header_cells(grid: DataFrame, row_no: int) -> list[str]:
-    """Cells of header row ``row_no`` as stripped text (NULL as '')."""
-    rows = grid.where(F.col("row_no") == row_no).select("cells").limit(1).collect()
-    if not rows:
-        return []
-    return [("" if c is None else str(c)).strip() for c in rows[0].cells]
+    """Cells of one header row."""
+    return header_rows(grid, row_no)[0]
 
 
 def column_names(grid: DataFrame, row_no: int, fallback_row_no: int) -> list[str]:
     """Conformed names of all columns: the header cell or, where it is empty, the fallback row's."""
-    names = [conform_column_name(cell) for cell in header_cells(grid, row_no)]
-    spare = [conform_column_name(cell) for cell in header_cells(grid, fallback_row_no)]
+    names, spare = ([conform_column_name(cell) for cell in row] for row in header_rows(grid, row_no, fallback_row_no))
     return [name or other for name, other in zip_longest(names, spare, fillvalue="")]
 
 
