@@ -23,6 +23,8 @@ def test_byte_pairs_equal_the_library(docs, rows, no_docs, tokenizers):
     assert out.columns == [*[c for c in docs.columns if c != "ids"], "ids", "decoded"]
     for row in out.collect():
         assert row.ids == plain.encode_ordinary(row.text or "") and bytes(row.decoded) == (row.text or "").encode()
+    both = byte_pairs.round_trip(docs, ranks)
+    assert both.columns == out.columns and both.exceptAll(out).isEmpty() and both.count() == out.count()
     assert byte_pairs.encode(no_docs, ranks).count() == 0
 
 

@@ -24,6 +24,7 @@ from itertools import batched, chain, pairwise
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -83,7 +84,7 @@ class ByteCodec:
     ``batch`` bounds the pieces of one recursive query.
     """
 
-    def __init__(self, rank_path: str, max_known: int = 150_000, batch: int = 50_000):
+    def __init__(self, rank_path: str, max_known: int = 150_000, batch: int = 10_000):
         self._ranks = read_ranks(rank_path)
         if max(self._ranks.values()) > _MAX_RANK:
             raise ValueError(f"ranks above {_MAX_RANK} are not supported")
@@ -91,7 +92,7 @@ class ByteCodec:
         self._split = regex.compile(SPLIT_PATTERN)
         self._of_byte = [chr(self._ranks[bytes([b])] + _FIRST_CHARACTER) for b in range(256)]
         self._known, self._texts = Memory(max_known), Memory(max_known)
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._load("merges", self._merges())
         ids = np.fromiter(self._ranks.values(), np.int32)
         self._load("vocabulary", pa.table({
@@ -181,22 +182,41 @@ def codec(rank_path: str) -> ByteCodec:
     return ByteCodec(rank_path)
 
 
-def _with_column(df: DataFrame, source: str, target: str, kind: T.DataType, make) -> DataFrame:
-    """``df`` with column ``target`` made from column ``source`` by ``make(codec-ready array)``."""
-    kept = [c for c in df.columns if c.lower() != target.lower()]
+def _parts(batch: pa.RecordBatch, at: int, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The batch in parts that hold about ``size`` bytes or list entries in column ``at``, so that few are worked on at once."""
+    column = batch.column(at)
+    lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+    group = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // size
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+    yield from (batch.slice(a, b - a) for a, b in pairwise(edges) if a < b)
+
+
+def _with_columns(df: DataFrame, source: str, targets: dict[str, T.DataType], make) -> DataFrame:
+    """``df`` with columns ``targets``, which ``make`` returns for a codec-ready array of column ``source``."""
+    replaced = {target.lower() for target in targets}
+    kept = [c for c in df.columns if c.lower() not in replaced]
     plain = fresh_name(df, "source_column")
     shown = df.select(*[df[c] for c in kept], df[source].alias(plain))
 
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stream:
+        for batch in chain.from_iterable(_parts(whole, len(kept)) for whole in stream):
             columns = [batch.column(i) for i in range(len(kept))]
-            yield pa.RecordBatch.from_arrays([*columns, make(batch.column(len(kept)))],
-                                             names=[*kept, target])
+            yield pa.RecordBatch.from_arrays([*columns, *make(batch.column(len(kept)))], names=[*kept, *targets])
 
-    schema = T.StructType([*[shown.schema[c] for c in kept], T.StructField(target, kind)])
+    schema = T.StructType([*[shown.schema[c] for c in kept], *[T.StructField(*target) for target in targets.items()]])
     return shown.mapInArrow(batches, schema)
 
 
+def _encoded(rank_path: str, texts: pa.Array) -> pa.ListArray:
+    return id_lists(list(codec(rank_path).encoder.encode(texts.to_pylist())))
+
+
+def _decoded(rank_path: str, lists: pa.ListArray) -> pa.Array:
+    values = lists.values.to_numpy()  # a part of a batch has offsets into all of the batch's values
+    spans = zip(lists.offsets[:-1].to_pylist(), lists.offsets[1:].to_pylist())
+    return pa.array(codec(rank_path).decode(values[a:b] for a, b in spans), pa.binary())
+
+
 def encode(df: DataFrame, rank_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``df`` with a list column ``ids``: the token ids of each whole ``text``.
 
@@ -204,8 +224,7 @@ def encode(df: DataFrame, rank_path: str, text: str = "text", ids: str = "ids")
     list; a column already called ``ids`` is replaced; all rows and other columns
     stay as they are.  ``rank_path`` must be readable on every executor.
     """
-    return _with_column(df, text, ids, T.ArrayType(T.IntegerType()), lambda texts: id_lists(
-        list(codec(rank_path).encoder.encode(texts.to_pylist()))))
+    return _with_columns(df, text, {ids: T.ArrayType(T.IntegerType())}, lambda texts: [_encoded(rank_path, texts)])
 
 
 def decode(df: DataFrame, rank_path: str, ids: str = "ids", data: str = "decoded") -> DataFrame:
@@ -214,9 +233,13 @@ def decode(df: DataFrame, rank_path: str, ids: str = "ids", data: str = "decoded
     Ids of one text give exactly its UTF-8 bytes.  A missing or empty list gives no
     bytes; an id outside the vocabulary fails the job.
     """
-    def make(lists: pa.ListArray) -> pa.Array:
-        values = lists.values.to_numpy()
-        spans = zip(lists.offsets[:-1].to_pylist(), lists.offsets[1:].to_pylist())
-        return pa.array(codec(rank_path).decode(values[a:b] for a, b in spans), pa.binary())
+    return _with_columns(df, ids, {data: T.BinaryType()}, lambda lists: [_decoded(rank_path, lists)])
+
+
+def round_trip(df: DataFrame, rank_path: str, text: str = "text", ids: str = "ids", data: str = "decoded") -> DataFrame:
+    """:func:`encode`, then :func:`decode`, in one pass: to verify a corpus with one codec a task."""
+    def make(texts: pa.Array) -> list[pa.Array]:
+        encoded = _encoded(rank_path, texts)
+        return [encoded, _decoded(rank_path, encoded)]
 
-    return _with_column(df, ids, data, T.BinaryType(), make)
+    return _with_columns(df, text, {ids: T.ArrayType(T.IntegerType()), data: T.BinaryType()}, make)

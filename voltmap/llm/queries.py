@@ -27,8 +27,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both per document."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    ids = byte_pairs.encode(docs, ranks).drop("text")
-    return byte_pairs.decode(ids, ranks).select(
+    return byte_pairs.round_trip(docs, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
