@@ -106,7 +106,7 @@ class _Suffixes:
                     yield words[:length, first[at]].tolist(), int(totals[at])
 
 
-def count_words(docs: DataFrame, max_chars: int = 8_000_000) -> DataFrame:
+def count_words(docs: DataFrame, max_chars: int = 16_000_000) -> DataFrame:
     """Occurrences ``n`` by (lang, phrase, length) of all single words.
 
     Rows with a length of two to four are leading words that are heavy in some task's
@@ -269,8 +269,8 @@ def _group_counter(least: int, heavy: dict[str, dict[tuple[str, ...], None]]):
     return count
 
 
-def count_phrases(docs: DataFrame, least: int, words: DataFrame, group_size: int = 2_000_000,
-                  max_chars: int = 8_000_000) -> DataFrame:
+def count_phrases(docs: DataFrame, least: int, words: DataFrame, group_size: int = 4_000_000,
+                  max_chars: int = 16_000_000) -> DataFrame:
     """Phrases of two to five words that occur ``least`` times or more: lang, words, n.
 
     ``words`` is the stored result of :func:`count_words`.
@@ -288,8 +288,8 @@ def count_phrases(docs: DataFrame, least: int, words: DataFrame, group_size: int
     return parts.groupBy("lang", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000, group_size: int = 2_000_000,
-                      max_chars: int = 8_000_000) -> DataFrame:
+def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000, group_size: int = 4_000_000,
+                      max_chars: int = 16_000_000) -> DataFrame:
     """The ``top`` phrases of each language whose words keep company most.
 
     ``docs`` has columns ``lang`` (missing: ``und``) and ``text``; others are ignored.  A-Z are
