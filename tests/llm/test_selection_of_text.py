@@ -25,6 +25,11 @@ def test_resampling_keeps_good_text(docs, labels, no_docs):
     out = resampling.resample(docs, labels)
     assert out.columns == docs.columns and {r.doc_id for r in out.collect()} == kept
     assert resampling.resample(no_docs, labels).count() == 0
+    draws = [{r.doc_id: r.log_weight for r in resampling.judge(docs, resampling.fit(
+        docs, labels, resampling.Settings(sample_size=25, seed=seed))).collect() if r.kept} for seed in range(4)]
+    assert all(20 <= len(draw) <= 30 for draw in draws) and len(set(map(frozenset, draws))) > 1
+    weights = {r.doc_id: r.log_weight for r in judged if r.log_weight is not None}
+    assert all(sum(draw.values()) / len(draw) > sum(weights.values()) / len(weights) for draw in draws)
     assert resampling.resample(docs, labels.limit(0)).count() == docs.count() - 4
 
 

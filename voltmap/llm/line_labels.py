@@ -108,17 +108,17 @@ def _sum_out(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
 
 
-def train(examples: list[tuple[np.ndarray, int]], steps: int) -> LineField:
-    """Fit the field by gradient ascent on the likelihood of documents whose lines share one label."""
+def train(examples: list[tuple[np.ndarray, int, float]], steps: int) -> LineField:
+    """Fit the field by gradient ascent on the likelihood of examples: lines that share a label, and their weight."""
     examples = sorted(examples, key=lambda e: -len(e[0]))
     width, longest = examples[0][0].shape[1], len(examples[0][0])
     x, real = np.zeros((len(examples), longest, width)), np.zeros((len(examples), longest), bool)
-    for i, (measures, _) in enumerate(examples):
+    for i, (measures, *_) in enumerate(examples):
         x[i, :len(measures)], real[i, :len(measures)] = measures, True
-    label = np.array([y for _, y in examples])
+    label, weight = (np.array([example[i] for example in examples]) for i in (1, 2))
     reach = real.sum(0).tolist()  # documents with a line at each place; they come first
     # Both classes, and long and short documents, count alike.
-    share = 1 / real.sum(1) / np.maximum(np.bincount(label, minlength=2), 1)[label]
+    share = weight / real.sum(1) / np.maximum(np.bincount(label, weight, minlength=2), 1)[label]
     states, moves = np.zeros((2, width)), np.zeros((2, 2))
     speed = [np.zeros_like(states), np.zeros_like(moves)]
     for _ in range(steps):
@@ -146,10 +146,12 @@ def train(examples: list[tuple[np.ndarray, int]], steps: int) -> LineField:
 
 
 def fit(docs: DataFrame, labels: DataFrame, rules: Rules = Rules()) -> LineField:
-    """Train on at most ``max_labelled`` labelled documents, and ``max_lines`` lines of each.
+    """Train on at most ``max_labelled`` labelled documents.
 
-    A document's quality label stands for all of its lines.  Without documents of both
-    labels every line counts as content.
+    A document's quality label stands for all of its lines; each run of ``max_lines`` lines is an
+    example of its own, and all runs of a document together weigh as much as a short document.  Of
+    several texts with one doc_id the first in order counts.  Without documents of both labels
+    every line counts as content.
     """
     order = F.xxhash64(F.lit(rules.seed), "label_id")
     each = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
@@ -158,18 +160,23 @@ def fit(docs: DataFrame, labels: DataFrame, rules: Rules = Rules()) -> LineField
     chosen = stored(each.where("good > 0").orderBy(order, "label_id").limit(half).unionByName(
         each.where("good <= 0").orderBy(order, "label_id").limit(half)), "labelled-lines")
     # At most max_labelled short rows.
-    texts = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["label_id"]).select("good", docs["text"])
+    texts = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["label_id"]).select("label_id", "good", docs["text"])
+    texts = texts.groupBy("label_id", "good").agg(F.min("text").alias("text"))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [line_measures((text or "").encode())[0][:rules.max_lines] for text in batch["text"]]
+            found = [line_measures((text or "").encode())[0] for text in batch["text"]]
             yield pd.DataFrame({"good": batch["good"], "measures": [m.ravel().tolist() for m in found]})
 
-    rows = texts.mapInPandas(measure, "good int, measures array<double>").limit(2 * rules.max_labelled).collect()
+    rows = texts.mapInPandas(measure, "good int, measures array<double>").collect()
     width = line_measures(b"x")[0].shape[1]
-    examples = sorted(((np.reshape(r["measures"], (-1, width)), int(r["good"] > 0))
-                       for r in rows if r["measures"]), key=lambda e: (e[1], e[0].tolist()))
-    if {y for _, y in examples} != {0, 1}:
+    examples = []
+    for row in rows:
+        lines = np.reshape(row["measures"], (-1, width))
+        parts = np.array_split(lines, -(-len(lines) // rules.max_lines)) if len(lines) else []
+        examples += [(part, int(row["good"] > 0), 1 / len(parts)) for part in parts]
+    examples.sort(key=lambda e: (e[1], e[0].tolist()))
+    if {y for _, y, _ in examples} != {0, 1}:
         states = np.zeros((2, width))
         states[1, 0] = 1
         return LineField(states, np.zeros((2, 2)))

@@ -35,11 +35,14 @@ class Settings:
 
     ``buckets`` is the number of n-gram hashes.  Log weights are those of a passage of
     ``passage_ngrams`` n-grams like the document, so length alone doesn't decide.
+    ``sample_size`` documents are drawn; by default, as many as resemble the good text.  A
+    smaller sample is a random one, in which documents of higher weight are more frequent.
     """
 
     max_labelled: int = 20_000
     buckets: int = 10_000
     passage_ngrams: int = 100
+    sample_size: int | None = None
     seed: int = 17
 
 
@@ -143,7 +146,7 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
     if cut is None:
         return fitted
     weights = stored(texts.select("doc_id", fitted.log_weight(F.col("text")).alias("weight")), "weights")
-    k = weights.where(F.col("weight") >= cut).count()
+    k = weights.where(F.col("weight") >= cut).count() if settings.sample_size is None else settings.sample_size
     noisy = weights.select((F.col("weight") + fitted.noise(F.col("doc_id"))).alias("noisy"))
     threshold = kth_largest(noisy, "noisy", k) if k else float("inf")
     return Resampler(ratio, settings, threshold)
