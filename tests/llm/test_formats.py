@@ -159,3 +159,21 @@ def test_one_word_edits_of_short_texts_stay_alike(spark):
         term_fingerprints.likeness(F.col("0"), F.col("1")).alias("edited"),
         term_fingerprints.likeness(F.col("0"), F.col("other")).alias("other")).collect()
     assert min(r.edited for r in alike) >= 0.5 and max(r.other for r in alike) < 0.5
+
+
+def test_half_replaced_texts_stay_alike(spark):
+    # Made-up words, some frequent and most rare; each text gets its second half from the next text.
+    rng = random.Random(9)
+    texts = [[f"w{int(30_000 * rng.random() ** 2)}" for _ in range(rng.choice((40, 100, 400)))] for _ in range(1500)]
+    edited = [a[:len(a) // 2] + b[:len(a) // 2] for a, b in zip(texts, texts[1:] + texts[:1])]
+    rows = [(i, v, " ".join(words)) for v, side in enumerate((texts, edited)) for i, words in enumerate(side)]
+    both = spark.createDataFrame(rows, "doc_id long, version int, text string")
+    lexicon = term_fingerprints.build_lexicon(both.where("version = 0"))
+    found = term_fingerprints.fingerprint_texts(both, ["doc_id", "version"], lexicon)
+    prints = found.groupBy("doc_id").pivot("version", [0, 1]).agg(F.first("fingerprint"))
+    other = prints.select((F.col("doc_id") + 2).alias("doc_id"), F.col("0").alias("other"))
+    alike = prints.join(other, "doc_id").select(
+        term_fingerprints.likeness(F.col("0"), F.col("1")).alias("edited"),
+        term_fingerprints.likeness(F.col("0"), F.col("other")).alias("other")).collect()
+    assert sum(r.edited == 0 for r in alike) <= 0.1 * len(alike)
+    assert sum(r.other for r in alike) < 0.1 * sum(r.edited for r in alike)
