@@ -69,6 +69,23 @@ def test_batch_stopped_midway_loses_nothing(spark):
     assert sorted((r.mes, r.no2_media_mes_barrio) for r in stream.result().collect()) == [(1, 10.0), (2, 20.0)]
 
 
+def test_only_readings_of_the_table_are_stored(spark):
+    base = tempfile.mkdtemp(prefix="voltmap-years-")
+    stations = spark.createDataFrame([("S1", 1, 11, 1, "Zona", "Distrito")],
+                                     "id_estacion_site string, estacion bigint, cod_bar int, cod_dis int, "
+                                     "nombre_barrio string, nombre_distrito string")
+    rows = _reading_rows(spark, [dict(estacion=1, punto="S1_8_6", ano=year, mes=1, values=[10.0], flags=["V"],
+                                      loaded_at=dt.datetime(year, 2, 2)) for year in (2024, 2025)])
+    other = rows.withColumn("magnitud", F.lit(9)).select(*rows.columns)
+    stream = AirQualityStream(spark, base, rows.schema, stations, os.path.join(base, "state"), base)
+    stream.process_batch(other, 0)
+    assert stream.result().count() == 0
+    stream.process_batch(rows.unionByName(other), 1)
+    assert [(r.ano, r.no2_media_mes_barrio) for r in stream.result().collect()] == [(2025, 10.0)]
+    stored = spark.read.parquet(stream._commits()[-1]["current"])
+    assert [(r.ano, r.magnitud) for r in stored.collect()] == [(2025, 8)]
+
+
 def test_vehicle_stream_counts_each_row_once(spark):
     base = tempfile.mkdtemp(prefix="voltmap-vstream-")
     os.makedirs(os.path.join(base, "incoming"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.readings import current_readings
-from ..plans.air import air_quality_monthly
+from ..plans.air import NO2, air_quality_monthly
 
 MONTH = ["ano", "mes"]
 _COMMIT = "epoch long, months array<string>, current string, zone_month string"
@@ -36,7 +36,7 @@ class AirQualityStream:
     """Incremental zone-month NO2 table fed by delivery files.
 
     ``stations``: active stations (as built by the station job), static.
-    ``state_dir``: folder holding ``current`` (latest readings of the months each batch
+    ``state_dir``: folder holding ``current`` (latest NO2 readings of the months each batch
     touched), ``zone_month`` (the maintained result, a version a batch) and ``commits``.
     """
 
@@ -67,12 +67,16 @@ class AirQualityStream:
         return path
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """Merge one micro-batch of delivery rows and refresh the months it touches."""
+        """Merge one micro-batch of delivery rows and refresh the months it touches.
+
+        Only readings that the zone-month table is made of are merged and stored: NO2 in its years.
+        """
         month = F.concat_ws("-", *MONTH)
+        batch = batch.where((F.col("magnitud") == NO2) & F.col("ano").isin(list(self.years)))
         months = [r[0] for r in batch.select(month).distinct().collect()]
-        if not months:
-            return
         commits = self._commits(before=epoch_id)
+        if commits and not months:
+            return
         holder = {m: commit["current"] for commit in commits for m in commit["months"]}
         merged = batch.select(*self.schema.names)
         for path in sorted({holder[m] for m in months if m in holder}):
