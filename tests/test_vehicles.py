@@ -56,3 +56,10 @@ def test_forecast_single_year_carries_value(spark):
            for r in vehicles.forecast(hist, (2026, 2027)).collect()}
     assert got[(11, 2026)] == 40.0 and got[(11, 2027)] == 40.0
     assert got[(12, 2026)] == 0.0
+
+
+@pytest.mark.parametrize("job", [vehicles.dim_vehicles, vehicles.dim_vehicle_history])
+def test_codes_are_parsed_after_summing(spark, job):
+    plan = job(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.rindex("Aggregate ["):].split("\n", 1)[1]
+    assert "RLIKE" in plan and "RLIKE" not in below

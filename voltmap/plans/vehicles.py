@@ -85,20 +85,24 @@ def kept_condition() -> Column:
             & ~trim_ws("barrio").eqNullSafe(F.lit("--")))
 
 
-def kept_rows(registry: DataFrame) -> DataFrame:
-    """Registry rows tied to a zone, with integer codes and cleaned names.
+def cleaned(rows: DataFrame) -> DataFrame:
+    """Rows of :func:`with_codes` with integer codes and cleaned names.
 
     Names are trimmed (no-break spaces too) and upper-cased, accents kept;
     NULL names stay NULL and group together.
     """
-    return (with_codes(registry).where(kept_condition())
-            .withColumn("cod_distrito", F.col("_cod_distrito"))
+    return (rows.withColumn("cod_distrito", F.col("_cod_distrito"))
             .withColumn("cod_barrio", F.col("_cod_barrio"))
             .withColumn("distrito", F.upper(trim_ws("distrito")))
             .withColumn("barrio", F.upper(trim_ws("barrio")))
             .drop("_cod_distrito", "_cod_barrio"))
 
 
+def kept_rows(registry: DataFrame) -> DataFrame:
+    """Registry rows tied to a zone, with integer codes and cleaned names."""
+    return cleaned(with_codes(registry).where(kept_condition()))
+
+
 def condensed(registry: DataFrame, *columns: str) -> DataFrame:
     """Vehicles (``contador``) summed by raw columns.
 
@@ -108,6 +112,17 @@ def condensed(registry: DataFrame, *columns: str) -> DataFrame:
     return registry.groupBy(*columns).agg(F.sum(count_col()).alias("contador"))
 
 
+def kept_sums(registry: DataFrame, *columns: str) -> DataFrame:
+    """:func:`kept_rows` of the registry :func:`condensed` by raw columns.
+
+    A plain filter on the codes would be moved below the sums and parse the codes of every
+    registry row.  Rejected combinations therefore lose their sum, and are dropped by that.
+    """
+    summed = with_codes(condensed(registry, *columns))
+    tied = summed.withColumn("contador", F.when(kept_condition(), F.col("contador")))
+    return cleaned(tied.where(F.col("contador").isNotNull()))
+
+
 def rejection_reason() -> Column:
     """First reason a row is dropped from the zone summaries, or NULL when kept."""
     return (F.when(F.col("_cod_distrito").isNull(), F.lit("null_district_code"))
@@ -124,24 +139,29 @@ def share(num: str, den: str = "total_vehiculos") -> Column:
     return F.try_divide(F.col(num).cast("double"), F.col(den))
 
 
-def weighted_age() -> Column:
-    """Contador-weighted mean age over rows with a known year and a contador.
+def aged_sums(registry: DataFrame) -> DataFrame:
+    """Per zone and registration year text: ``_dated`` vehicles of known age and their summed age ``_age``.
 
-    A row with an unknown year leaves numerator and denominator; NULL when no
-    weight remains.
+    A row with an unknown year adds to neither.
     """
+    sums = kept_sums(registry, *ZONE_KEYS, "anio_matriculacion")
     age = F.lit(AGE_REFERENCE_YEAR) - registration_year()
-    usable = age.isNotNull() & F.col("contador").isNotNull()
-    return F.try_divide(F.sum(F.when(usable, age * F.col("contador"))),
-                        F.sum(F.when(usable, F.col("contador"))).cast("double"))
+    return sums.select(*ZONE_KEYS, (age * F.col("contador")).alias("_age"),
+                       F.when(age.isNotNull(), F.col("contador")).alias("_dated"))
 
 
 # ---------------------------------------------------------------- summaries
 
 
 def dim_vehicles(registry: DataFrame, year: int = 2025) -> DataFrame:
-    """One registry year per zone: totals, seven flagged counts, four shares, mean age."""
-    rows = kept_rows(registry.where(F.col("ejercicio") == year))
+    """One registry year per zone: totals, seven flagged counts, four shares, mean age.
+
+    Kinds of vehicle and registration years are summed apart: their combinations are nearly
+    as many as the registry's rows.
+    """
+    snapshot = registry.where(F.col("ejercicio") == year)
+    kinds = kept_sums(snapshot, *ZONE_KEYS, "tipo_vehiculo", "clasificacion_ambiental", "tipo_carburante")
+    rows = kinds.unionByName(aged_sums(snapshot), allowMissingColumns=True)
     agg = rows.groupBy(*ZONE_KEYS).agg(
         F.sum(count_col()).cast("long").alias("total_vehiculos"),
         flagged_sum(is_car(), "total_turismos"),
@@ -151,7 +171,7 @@ def dim_vehicles(registry: DataFrame, year: int = 2025) -> DataFrame:
         flagged_sum(is_electric(), "vehiculos_electricos"),
         flagged_sum(is_hybrid(), "vehiculos_hibridos"),
         flagged_sum(is_plugin(), "vehiculos_phev"),
-        weighted_age().alias("antiguedad_media"))
+        F.try_divide(F.sum("_age"), F.sum("_dated").cast("double")).alias("antiguedad_media"))
     return agg.select(
         *ZONE_KEYS, "total_vehiculos", "total_turismos", "vehiculos_cero", "vehiculos_eco",
         "vehiculos_eco_cero", "vehiculos_electricos", "vehiculos_hibridos", "vehiculos_phev",
@@ -164,8 +184,8 @@ def dim_vehicles(registry: DataFrame, year: int = 2025) -> DataFrame:
 
 def dim_vehicle_history(registry: DataFrame) -> DataFrame:
     """Every snapshot year per zone: totals, four flagged counts and three shares."""
-    summed = condensed(registry, *ZONE_KEYS, "clasificacion_ambiental", "tipo_carburante")
-    agg = kept_rows(summed).groupBy(*ZONE_KEYS).agg(
+    summed = kept_sums(registry, *ZONE_KEYS, "clasificacion_ambiental", "tipo_carburante")
+    agg = summed.groupBy(*ZONE_KEYS).agg(
         F.sum(count_col()).cast("long").alias("total_vehiculos"),
         flagged_sum(is_eco(), "vehiculos_eco"),
         flagged_sum(is_cero(), "vehiculos_cero"),
