@@ -63,3 +63,14 @@ def test_codes_are_parsed_after_summing(spark, job):
     plan = job(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
     below = plan[plan.rindex("Aggregate ["):].split("\n", 1)[1]
     assert "RLIKE" in plan and "RLIKE" not in below
+
+
+def test_slices_count_each_distinct_row_once(spark):
+    row = (2025, "1", "Centro", "11", "Sol", "TURISMO", "ECO", None, "2016", 4, "f")
+    others = [(2025, "1", None, str(i % 7), "Sol", None, "ECO", None, "2016", i % 5, "f") for i in range(70)]
+    registry = spark.createDataFrame([row] * 3 + others, SCHEMA).coalesce(1)
+    sliced = vehicles.counted_rows(registry, task_rows=10)
+    assert sliced._jdf.queryExecution().analyzed().toString().count("Aggregate [") == 8
+    counts = {tuple(r)[:-1]: r["_copies"] for r in sliced.collect()}
+    assert sliced.count() == len(counts) == 36
+    assert counts.pop(row) == 3 and set(counts.values()) == {2}

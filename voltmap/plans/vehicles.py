@@ -10,6 +10,8 @@ the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -249,13 +251,28 @@ def distinct_profiles(registry: DataFrame) -> DataFrame:
         F.count_distinct(profile).alias("n_profiles_est"))
 
 
+def counted_rows(registry: DataFrame, task_rows: int = 2_000_000) -> DataFrame:
+    """Every distinct row once, with the number of its copies as ``_copies``.
+
+    Most rows are distinct, and a task keeps its distinct rows in memory.  Parquet packs them so
+    tightly that one task can read tens of millions.  The table is therefore read in as many
+    slices, by a hash of the whole row, as leave a task about ``task_rows`` rows of each.
+    """
+    read = registry.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0] or 0
+    slices = -(-read // task_rows) or 1
+    place = F.pmod(F.xxhash64(*registry.columns), F.lit(slices))
+    parts = [registry.where(place == i) for i in range(slices)] if slices > 1 else [registry]
+    return reduce(DataFrame.unionAll, [part.groupBy(*registry.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                                       for part in parts])
+
+
 def profile_by_year(registry: DataFrame) -> DataFrame:
     """Per snapshot (year, file): rows, vehicles, rejected rows by reason, NULLs, repeats.
 
     Exact repeats are collapsed first with their multiplicity; the per-file
     counts then weight each distinct row by it, in one pass.
     """
-    distinct_rows = registry.groupBy(*registry.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = counted_rows(registry)
     rows = with_codes(distinct_rows)
     w = F.col("_copies")
 
