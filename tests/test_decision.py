@@ -98,3 +98,13 @@ def test_weight_sensitivity_ranks(spark):
         assert ranks == [1, 2, 3, 4]
     base = sorted(r.base_rank_no for r in out.where(F.col("scenario") == "income_x2").collect())
     assert base == [1, 2, 3, 4]
+
+
+def test_investment_of_a_large_fleet_does_not_overflow(spark):
+    from voltmap.plans.decision import PAYBACK_DEFAULTS, payback_model
+
+    card = spark.createDataFrame([(11, "Sol", "Centro", 0.5, 50.0)], "fk_cod_bar long, nombre_barrio string, "
+                                 "nombre_distrito string, pct_alquiler double, scoring_final double")
+    fleet = spark.createDataFrame([(11, 2028, 2e8)], "fk_cod_bar long, anio int, vehiculos_eco_cero_prediccion double")
+    row = payback_model(card, fleet).first()
+    assert row.inversion_total == row.puntos * PAYBACK_DEFAULTS["install"] > 2 ** 31

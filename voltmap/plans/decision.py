@@ -164,7 +164,7 @@ def payback_model(scorecard: DataFrame, forecast: DataFrame, year: int = 2028,
     need = F.ceil(ve * share * F.lit(p["coverage"]) * F.lit(p["kw_vehicle"]) / F.lit(p["kw_charger"]))
     puntos = F.coalesce(F.greatest(F.lit(1), need), F.lit(1)).cast("int")
     sessions = F.lit(2.0) + F.lit(4.0) * score / F.lit(100.0)
-    invest = puntos * F.lit(p["install"])
+    invest = puntos.cast("long") * F.lit(p["install"])
     margin = puntos * (sessions * F.lit(p["kwh_session"]) * F.lit(365.0) * F.lit(kwh_margin) - F.lit(p["upkeep"]))
     be = F.try_divide(invest.cast("double"), F.when(margin != 0, margin))
     return j.select(
