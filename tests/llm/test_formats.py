@@ -7,6 +7,8 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from voltmap.llm import archive_captures, byte_pairs, queries, shard_table, term_fingerprints, token_files, url_filter
@@ -28,6 +30,17 @@ def test_byte_pairs_equal_the_library(docs, rows, no_docs, tokenizers):
     assert byte_pairs.encode(no_docs, ranks).count() == 0
 
 
+def test_byte_pairs_decode_whole_arrays(tokenizers):
+    codec = byte_pairs.codec(f"{tokenizers}/byte_bpe_multi_50k.tiktoken")
+    texts = ["Two words, twice: two words", None, "", "\u00f1and\u00fa  \n\n 12"]
+    ids = codec.encode(texts)
+    assert codec.decode(ids, batch=3).to_pylist() == [(text or "").encode() for text in texts]
+    assert codec.decode(ids[2:]).to_pylist() == [b"", texts[3].encode()]
+    for unknown in (-1, 60_000, None):
+        with pytest.raises(ValueError, match="vocabulary"):
+            codec.decode(pa.array([[1, unknown]], pa.list_(pa.int32())))
+
+
 def test_token_files_round_trip(spark, docs, rows, no_docs, tokenizers):
     from tokenizers import Tokenizer
 

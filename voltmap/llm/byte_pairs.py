@@ -5,8 +5,8 @@ Every executor task opens an in-memory DuckDB database with the table of all
 merges (two tokens that join into a third).  Distinct split pieces become rows; a
 recursive query takes a row per token position, joins neighbouring tokens with the
 merges, and contracts each piece's leftmost pair of lowest rank until no pair is
-left.  Decoding joins token positions with the vocabulary and concatenates
-their bytes in order.
+left.  Decoding joins token positions with the vocabulary and concatenates their
+bytes in order.
 
 Inside the query a sequence of tokens is a string with one character per token, so
 a contraction is a plain `replace`.  All occurrences of the lowest pair are
@@ -25,12 +25,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from .frames import fresh_name
-from .pieces import SPLIT_PATTERN, Memory, PieceEncoder, id_lists
+from .pieces import SPLIT_PATTERN, PieceEncoder
 
 #: Contract pieces(w, s) until no neighbouring tokens of any piece can be merged.
 #: A merge's code orders by rank; its low halves name the two characters that join.
@@ -55,13 +54,11 @@ WITH RECURSIVE contracted(w, s, ended) AS (
 SELECT w, s FROM contracted WHERE ended
 """
 
-#: Text of every run d of (d, p, id) token positions, its bytes concatenated in order of position.
-#: Bytes are written as the characters of the same number, which strings can hold.
+#: The bytes of the token at every position p, in order.
 DECODE_SQL = """
-SELECT d, string_agg(v.piece, '' ORDER BY p) AS piece
-FROM (SELECT d, unnest(range(len(ids))) AS p, unnest(ids) AS id FROM runs) AS positions
-JOIN vocabulary AS v ON v.id = positions.id
-GROUP BY d
+SELECT v.piece
+FROM positions JOIN vocabulary AS v ON v.id = positions.id
+ORDER BY p
 """
 
 #: Token ids are shifted by this much to become characters of a query string; the
@@ -80,27 +77,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class ByteCodec:
     """Encodes and decodes text by one rank file, in an in-memory database of its own.
 
-    Remembers split pieces and token runs, about ``max_known`` of each a generation;
     ``batch`` bounds the pieces of one recursive query.
     """
 
-    def __init__(self, rank_path: str, max_known: int = 150_000, batch: int = 10_000):
+    def __init__(self, rank_path: str, batch: int = 10_000):
         self._ranks = read_ranks(rank_path)
         if max(self._ranks.values()) > _MAX_RANK:
             raise ValueError(f"ranks above {_MAX_RANK} are not supported")
         self._batch = batch
-        self._split = regex.compile(SPLIT_PATTERN)
         self._of_byte = [chr(self._ranks[bytes([b])] + _FIRST_CHARACTER) for b in range(256)]
-        self._known, self._texts = Memory(max_known), Memory(max_known)
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._load("merges", self._merges())
-        ids = np.fromiter(self._ranks.values(), np.int32)
-        self._load("vocabulary", pa.table({
-            "id": ids, "piece": [piece.decode("latin-1") for piece in self._ranks]}))
-        #: Whether a token begins with a space: where a run of tokens may be cut.
-        self._opens = np.zeros(ids.max() + 1, bool)
-        self._opens[[rank for piece, rank in self._ranks.items() if piece[:1] == b" "]] = True
-        self.encoder = PieceEncoder(self._encode_pieces, max_pieces=max_known)
+        self._load("vocabulary", pa.table({"id": pa.array(self._ranks.values(), pa.int32()),
+                                           "piece": pa.array(self._ranks.keys(), pa.binary())}))
+        self._encoder = PieceEncoder(SPLIT_PATTERN, self._encode_pieces)
 
     def _load(self, name: str, rows: pa.Table) -> None:
         self._db.register("rows_in", rows)
@@ -126,54 +116,42 @@ class ByteCodec:
                     codes.append((rank + _FIRST_CHARACTER) << 32 | left << 16 | right)
         return pa.table({"pair": pairs, "code": pa.array(codes, pa.int64())})
 
-    def _contract(self, words: list[str]) -> None:
-        """Add the ids of split pieces to the known ones; a piece that is one token needs no merges."""
-        whole = {word: self._ranks.get(word.encode()) for word in words}
-        self._known.update((word, rank.to_bytes(4, "little"))
-                           for word, rank in whole.items() if rank is not None)
-        words = [word for word in words if whole[word] is None]
+    def _contract(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The split pieces, in any order, each with its ids."""
         found = self._query(ENCODE_SQL, "pieces", pa.table({
             "w": pa.array(range(len(words)), pa.int32()),
             "s": [word.encode().decode("latin-1").translate(self._of_byte) for word in words]}))
-        tokens = found["s"].to_pylist()
+        tokens = found["s"].to_numpy().tolist()
         ids = np.frombuffer("".join(tokens).encode("utf-32-le"), "<u4") - np.uint32(_FIRST_CHARACTER)
         ids = ids.astype("<u4").tobytes()
         at = 0
-        for w, length in zip(found["w"].to_pylist(), map(len, tokens)):
-            self._known[words[w]] = ids[at:at + 4 * length]
+        for w, length in zip(found["w"].to_numpy().tolist(), map(len, tokens)):
+            yield words[w], ids[at:at + 4 * length]
             at += 4 * length
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        out: list[bytes] = []
-        for at in range(0, len(pieces), self._batch):
-            split = list(map(self._split.findall, pieces[at:at + self._batch]))
-            wanted = set(chain.from_iterable(split))
-            if new := self._known.missing(wanted):
-                self._contract(new)
-            known = self._known
-            out.extend(known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words])
-                       for words in split)
-        return out
-
-    def _decode_runs(self, runs: list[bytes]) -> None:
-        rows = pa.table({"d": pa.array(range(len(runs)), pa.int32()), "ids": id_lists(runs)})
-        found = self._query(DECODE_SQL, "runs", rows)
-        for d, piece in zip(found["d"].to_pylist(), found["piece"].to_pylist()):
-            self._texts[runs[d]] = piece.encode("latin-1")
-
-    def decode(self, sequences: Iterable[np.ndarray]) -> Iterator[bytes]:
-        """The bytes of each sequence of ids; runs of tokens between spaces are decoded once each."""
-        for group in batched(sequences, 1000):
-            cut = []
-            for ids in group:
-                raw = ids.astype("<u4").tobytes()
-                edges = [0, *(4 * np.flatnonzero(self._opens[ids])).tolist(), len(raw)]
-                cut.append([raw[a:b] for a, b in pairwise(edges) if a < b])
-            wanted = set(chain.from_iterable(cut))
-            new = self._texts.missing(wanted)
-            for at in range(0, len(new), self._batch):
-                self._decode_runs(new[at:at + self._batch])
-            yield from (b"".join(map(self._texts.__getitem__, runs)) for runs in cut)
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """The ids of split pieces; one that is a token of its own needs no merges."""
+        for words in batched(pieces, self._batch):
+            ranks = [self._ranks.get(word.encode()) for word in words]
+            merged = dict(self._contract([word for word, rank in zip(words, ranks) if rank is None]))
+            yield from (merged[word] if rank is None else rank.to_bytes(4, "little") for word, rank in zip(words, ranks))
+
+    def encode(self, texts: Iterable[str | None]) -> pa.ListArray:
+        """The ids of each whole text; none for a missing text."""
+        return pa.concat_arrays(list(self._encoder.encode_groups(texts)))
+
+    def decode(self, lists: pa.ListArray, batch: int = 1_000_000) -> pa.BinaryArray:
+        """The bytes of each list of ids; none for a missing list."""
+        ids = lists.flatten()
+        pieces = [pa.array([], pa.binary())]
+        for at in range(0, len(ids), batch):
+            part = ids[at:at + batch]
+            found = self._query(DECODE_SQL, "positions", pa.table({"p": np.arange(len(part), dtype=np.int32), "id": part}))
+            if len(found) < len(part):
+                raise ValueError("an id is not in the vocabulary")
+            pieces += found["piece"].chunks
+        ends = np.cumsum(np.append(0, pc.list_value_length(lists).fill_null(0).to_numpy()), dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), pa.concat_arrays(pieces)), b"")
 
 
 @cache
@@ -207,16 +185,6 @@ def _with_columns(df: DataFrame, source: str, targets: dict[str, T.DataType], ma
     return shown.mapInArrow(batches, schema)
 
 
-def _encoded(rank_path: str, texts: pa.Array) -> pa.ListArray:
-    return id_lists(list(codec(rank_path).encoder.encode(texts.to_pylist())))
-
-
-def _decoded(rank_path: str, lists: pa.ListArray) -> pa.Array:
-    values = lists.values.to_numpy()  # a part of a batch has offsets into all of the batch's values
-    spans = zip(lists.offsets[:-1].to_pylist(), lists.offsets[1:].to_pylist())
-    return pa.array(codec(rank_path).decode(values[a:b] for a, b in spans), pa.binary())
-
-
 def encode(df: DataFrame, rank_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``df`` with a list column ``ids``: the token ids of each whole ``text``.
 
@@ -224,7 +192,7 @@ def encode(df: DataFrame, rank_path: str, text: str = "text", ids: str = "ids")
     list; a column already called ``ids`` is replaced; all rows and other columns
     stay as they are.  ``rank_path`` must be readable on every executor.
     """
-    return _with_columns(df, text, {ids: T.ArrayType(T.IntegerType())}, lambda texts: [_encoded(rank_path, texts)])
+    return _with_columns(df, text, {ids: T.ArrayType(T.IntegerType())}, lambda texts: [codec(rank_path).encode(texts.to_pylist())])
 
 
 def decode(df: DataFrame, rank_path: str, ids: str = "ids", data: str = "decoded") -> DataFrame:
@@ -233,13 +201,13 @@ def decode(df: DataFrame, rank_path: str, ids: str = "ids", data: str = "decoded
     Ids of one text give exactly its UTF-8 bytes.  A missing or empty list gives no
     bytes; an id outside the vocabulary fails the job.
     """
-    return _with_columns(df, ids, {data: T.BinaryType()}, lambda lists: [_decoded(rank_path, lists)])
+    return _with_columns(df, ids, {data: T.BinaryType()}, lambda lists: [codec(rank_path).decode(lists)])
 
 
 def round_trip(df: DataFrame, rank_path: str, text: str = "text", ids: str = "ids", data: str = "decoded") -> DataFrame:
     """:func:`encode`, then :func:`decode`, in one pass: to verify a corpus with one codec a task."""
     def make(texts: pa.Array) -> list[pa.Array]:
-        encoded = _encoded(rank_path, texts)
-        return [encoded, _decoded(rank_path, encoded)]
+        encoded = codec(rank_path).encode(texts.to_pylist())
+        return [encoded, codec(rank_path).decode(encoded)]
 
     return _with_columns(df, text, {ids: T.ArrayType(T.IntegerType()), data: T.BinaryType()}, make)

@@ -1,39 +1,24 @@
-"""Encoding of whole texts by way of their distinct pieces.
+"""Encoding of whole texts by way of their distinct split pieces.
 
-The split pattern of byte-level BPE never lets a token run across the border in
-front of a space that is followed by a visible character.  A text can therefore be
-cut at all such borders and its pieces encoded on their own; natural text
-repeats its pieces so often that only a small share of it is ever encoded.
+Byte-level BPE never lets a token run across the border of two matches of the split
+pattern.  Natural text repeats its pieces so often that only a small share of it is ever
+encoded: the distinct pieces of a group of texts, less those remembered from earlier ones.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 #: Published split pattern of the byte-level vocabularies: contractions, words,
 #: numbers, other visible runs, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
-#: A space with white space (or the text's end) on both sides is no border.
-_UNCLEAR_SPACE = re.compile(r"\s (?:\s|\Z)")
-_BORDER = re.compile(r"(?= \S)")
-
-
-def split_pieces(text: str) -> tuple[str, list[str]]:
-    """The text up to its first border, then the pieces after it without their leading space."""
-    if _UNCLEAR_SPACE.search(text):
-        first, *rest = _BORDER.split(text)
-        if first == "" and rest:
-            return "", [piece[1:] for piece in rest]
-        return first, [piece[1:] for piece in rest]
-    first, *rest = text.split(" ")
-    return first, rest
-
 
 class Memory(dict):
     """Results by key, of which at most two generations of about ``size`` are kept.
@@ -47,7 +32,7 @@ class Memory(dict):
         self._size = size
         self._older: dict = {}
 
-    def missing(self, wanted: set) -> list:
+    def missing(self, wanted: Iterable) -> list:
         """Those of ``wanted`` that must be added; the others are then sure to be there."""
         if len(self) > self._size:
             self._older = dict(self)
@@ -62,50 +47,56 @@ class Memory(dict):
         return new
 
 
+def id_lists(encoded: list[bytes]) -> pa.ListArray:
+    """One list of ids per id string."""
+    offsets = np.zeros(len(encoded) + 1, np.int64)
+    np.cumsum([len(e) // 4 for e in encoded], out=offsets[1:])
+    values = np.frombuffer(b"".join(encoded), "<i4")
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
+
+
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers encoded pieces.
+    """Encodes texts piece by piece and remembers about ``max_pieces`` encoded pieces a generation.
 
-    ``encode_pieces`` turns a list of distinct strings into one little-endian
-    unsigned 32-bit id string each.
+    ``encode_pieces`` turns a list of distinct matches of the split ``pattern`` into one
+    little-endian unsigned 32-bit id string each.  ``max_chars`` bounds the text that is
+    split at once.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]],
-                 max_pieces: int = 250_000, max_chars: int = 2_000_000):
+    def __init__(self, pattern: str, encode_pieces: Callable[[list[str]], Iterable[bytes]],
+                 max_pieces: int = 150_000, max_chars: int = 2_000_000):
         self._encode_pieces = encode_pieces
+        self._split = regex.compile(pattern).findall
         self._known = Memory(max_pieces)
         self._max_chars = max_chars
 
-    def _encode_group(self, texts: list[str]) -> list[bytes]:
-        cut = [split_pieces(text) for text in texts]
-        wanted = set()
-        for _, rest in cut:
-            wanted.update(rest)
-        new = self._known.missing(wanted)
-        firsts = list({first for first, _ in cut if first})
-        ids = self._encode_pieces(firsts + [" " + piece for piece in new])
-        starts = dict(zip(firsts, ids))
-        starts[""] = b""
-        self._known.update(zip(new, ids[len(firsts):]))
-        known = self._known.__getitem__
-        return [starts[first] + b"".join(map(known, rest)) for first, rest in cut]
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each whole text, as bytes; nothing for a missing text."""
+    def _encode_group(self, texts: list[str]) -> pa.ListArray:
+        pieces: list[str] = []
+        ends = [0]
+        for text in texts:
+            pieces += self._split(text)
+            ends.append(len(pieces))
+        coded = pa.array(pieces, pa.string()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = self._known.missing(distinct)
+        self._known.update(zip(new, self._encode_pieces(new)))
+        ids = id_lists([self._known[piece] for piece in distinct]).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(ends)), ids.values)
+
+    def encode_groups(self, texts: Iterable[str | None]) -> Iterator[pa.ListArray]:
+        """The ids of each whole text, in one array a group of texts; none for a missing text."""
         group: list[str] = []
         chars = 0
         for text in texts:
             group.append(text or "")
             chars += len(group[-1])
             if chars >= self._max_chars:
-                yield from self._encode_group(group)
+                yield self._encode_group(group)
                 group, chars = [], 0
-        if group:
-            yield from self._encode_group(group)
-
+        yield self._encode_group(group)
 
-def id_lists(encoded: list[bytes]) -> pa.ListArray:
-    """One list of ids per id string."""
-    offsets = np.zeros(len(encoded) + 1, np.int64)
-    np.cumsum([len(e) // 4 for e in encoded], out=offsets[1:])
-    values = np.frombuffer(b"".join(encoded), "<i4")
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each whole text; none for a missing text."""
+        for found in self.encode_groups(texts):
+            ids = found.values.to_numpy()
+            yield from (ids[a:b] for a, b in pairwise(found.offsets.to_pylist()))

@@ -15,14 +15,13 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from .pieces import SPLIT_PATTERN, Memory, PieceEncoder
+from .pieces import SPLIT_PATTERN, PieceEncoder
 
 #: Bits between two running counts.
 _BLOCK = 512
@@ -142,27 +141,14 @@ def _encoder(tokenizer_path: str) -> tuple[PieceEncoder, int]:
     tokenizer = Tokenizer.from_file(tokenizer_path)
     if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
         raise ValueError("only byte-level tokenizers without a normalizer are supported")
-    tokenize, split = tokenizer.model.tokenize, regex.compile(SPLIT_PATTERN).findall
-    shown = byte_characters()
+    tokenize, shown = tokenizer.model.tokenize, byte_characters()
     id_bytes = [number.to_bytes(4, "little") for number in range(tokenizer.get_vocab_size())]
-    known = Memory(300_000)
 
     def word_ids(word: str) -> bytes:
         return b"".join([id_bytes[token.id] for token in tokenize(word.encode().decode("latin-1").translate(shown))])
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        out = []
-        for piece in pieces:
-            if piece[:1] == " " and piece[1:].isalpha():  # a single word, which the caller remembers
-                out.append(word_ids(piece))
-                continue
-            words = split(piece)
-            for word in known.missing(words):
-                known[word] = word_ids(word)
-            out.append(b"".join([known[word] for word in words]))
-        return out
-
-    return PieceEncoder(encode, max_pieces=600_000, max_chars=4_000_000), int(tokenizer.get_vocab_size() - 1).bit_length()
+    encoder = PieceEncoder(SPLIT_PATTERN, lambda words: map(word_ids, words), max_pieces=300_000, max_chars=4_000_000)
+    return encoder, int(tokenizer.get_vocab_size() - 1).bit_length()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 2,
@@ -175,11 +161,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, levels = _encoder(tokenizer_path)
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], np.int32)
         ids, names, ends, total, number = [], [], [], 0, 0
 
         def shard() -> pa.RecordBatch:
-            matrix = WaveletMatrix.build(np.frombuffer(b"".join(ids), "<u4"), levels)
+            matrix = WaveletMatrix.build(np.concatenate(ids), levels)
             return pa.RecordBatch.from_pylist([{
                 "shard": f"{TaskContext.get().partitionId():08d}-{number:06d}", "tokens": total, "levels": levels,
                 "zeros": matrix.zeros.tolist(), "planes": matrix.planes.tobytes(), "counts": matrix.counts.tobytes(),
@@ -192,7 +178,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             texts = batch.column(1).to_pylist()
             for doc_id, encoded in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
                 ids += [encoded, end]
-                total += len(encoded) // 4 + 1
+                total += len(encoded) + 1
                 names.append(doc_id)
                 ends.append(total)
                 if total >= shard_tokens:
